@@ -86,26 +86,27 @@ def export_key(as_of, fmt: str) -> str:
     return f"analytics/{eid[7:11]}/{eid[11:13]}/{eid[13:15]}/{eid}.{fmt}"
 
 
-def _records_for_document(records: DataFrame) -> DataFrame:
-    """Records with the stored document embedded as a JSON value, not as text."""
+def _record_texts(records: DataFrame) -> DataFrame:
+    """``seq`` and each record as JSON text, the stored document embedded as a JSON value."""
     cols = [F.try_parse_json(F.col(c)).alias(c) if c == "raw_event_data" else F.col(c) for c in EXPORT_COLUMNS]
-    return records.select("seq", F.struct(*cols).alias("record"))
+    return records.select("seq", F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("text"))
 
 
 def write_json_document(records: DataFrame, manifest: DataFrame, dest: str) -> None:
     """Write ``{export_metadata, events}`` documents, ``DOCUMENT_CHUNK`` records each.
 
     Each chunk is one JSON line; a selection within the export limit is one
-    document.  Null fields are written as null.
+    document, with its records in ``seq`` order.  Null fields are written as
+    null.  The manifest is a single row, inlined into every document.
     """
-    chunked = _records_for_document(records).withColumn("_chunk", F.floor((F.col("seq") - 1) / DOCUMENT_CHUNK))
-    grouped = chunked.groupBy("_chunk").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "record"))).alias("_items"))
-    meta = broadcast_if_small(manifest.select(F.struct(*manifest.columns).alias("export_metadata")), 10)
-    docs = grouped.join(meta, how="left").select(
-        "_chunk", F.to_json(F.struct(
-            F.col("export_metadata"),
-            F.transform("_items", lambda it: it["record"]).alias("events")), {"ignoreNullFields": "false"}).alias("value"))
+    meta_row = manifest.select(F.to_json(F.struct(*manifest.columns), {"ignoreNullFields": "false"})).first()
+    meta = "null" if meta_row is None else meta_row[0]
+    chunked = _record_texts(records).withColumn("_chunk", F.floor((F.col("seq") - 1) / DOCUMENT_CHUNK))
+    grouped = chunked.groupBy("_chunk").agg(F.array_sort(F.collect_list(F.struct("seq", "text"))).alias("_items"))
+    docs = grouped.select("_chunk", F.concat(
+        F.lit('{"export_metadata":' + meta + ',"events":['),
+        F.array_join(F.transform("_items", lambda it: it["text"]), ","),
+        F.lit("]}")).alias("value"))
     docs.orderBy("_chunk").select("value").write.mode("overwrite").text(dest)
 
 

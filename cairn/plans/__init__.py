@@ -3,7 +3,7 @@
 
 Jobs that write (ingest, exports, maintenance) put their output in a fresh
 folder below the session's ``spark.checkpoint.dir`` and return what they
-read back from it.
+read back from it, so the returned rows are exactly what was written.
 """
 
 # Reporting cut-off used when no ``as_of`` is given: the end of the current

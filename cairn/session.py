@@ -23,8 +23,25 @@ DEFAULT_CONF = {
 }
 
 
+def ship_code() -> None:
+    """Send the package's functions to Python workers by value.
+
+    Arrow UDFs and ``mapInPandas`` functions then run on executors that do not
+    have the package installed.
+    """
+    from pyspark import cloudpickle
+
+    import cairn
+
+    try:
+        cloudpickle.register_pickle_by_value(cairn)
+    except ValueError:
+        pass
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the operators depend on."""
+    ship_code()
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
