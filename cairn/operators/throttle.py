@@ -61,7 +61,13 @@ def assign_rate_limits(access_log: DataFrame, rules=RULES) -> DataFrame:
 
 
 def replay_partition(batches, window_micros: int = WINDOW_MICROS):
-    """Scan limited requests sorted by (ip, ts, request_id), carrying each IP's admitted times."""
+    """Scan limited requests sorted by (ip, ts, request_id), carrying each IP's admitted times.
+
+    Rows flagged ``seeded`` are admitted times decided earlier: they enter the
+    history and are not emitted.  Rows flagged ``probe`` are decided against
+    the history but never enter it (requests that arrived too late to be
+    replayed in order).
+    """
     current_ip = None
     admitted = deque()
     for pdf in batches:
@@ -70,16 +76,30 @@ def replay_partition(batches, window_micros: int = WINDOW_MICROS):
         ts_us = pdf["ts"].values.astype("datetime64[us]").astype("int64")
         ips = pdf["ip"].to_numpy()
         limits = pdf["limit_per_minute"].to_numpy()
+        seeded = pdf["seeded"].to_numpy() if "seeded" in pdf.columns else None
+        probe = pdf["probe"].to_numpy() if "probe" in pdf.columns else None
         decisions = []
         retries = []
-        for ip, t, limit in zip(ips, ts_us, limits):
+        for i, (ip, t, limit) in enumerate(zip(ips, ts_us, limits)):
             if ip != current_ip:
                 current_ip = ip
                 admitted = deque()
             horizon = t - window_micros
             while admitted and admitted[0] < horizon:
                 admitted.popleft()
-            if len(admitted) >= limit:
+            if seeded is not None and seeded[i]:
+                admitted.append(t)
+                decisions.append(None)
+                retries.append(None)
+            elif probe is not None and probe[i]:
+                counted = [a for a in admitted if horizon <= a <= t]
+                if len(counted) >= limit:
+                    decisions.append("denied")
+                    retries.append((window_micros - (t - counted[0])) // 1_000_000 + 1)
+                else:
+                    decisions.append("admitted")
+                    retries.append(None)
+            elif len(admitted) >= limit:
                 decisions.append("denied")
                 retries.append((window_micros - (t - admitted[0])) // 1_000_000 + 1)
             else:
@@ -89,6 +109,8 @@ def replay_partition(batches, window_micros: int = WINDOW_MICROS):
         out = pdf[["request_id", "ip", "ts", "rule", "limit_per_minute"]].copy()
         out["decision"] = decisions
         out["retry_after"] = pd.array(retries, dtype="Int32")
+        if seeded is not None:
+            out = out[~seeded.astype(bool)]
         yield out
 
 

@@ -54,6 +54,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list:
+    """Paths of the entries directly below ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(st.getPath().toString()) for st in fs.listStatus(hpath)]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def bytes_under(spark: SparkSession, path: str) -> int:
     """Total size of the data files below ``path`` (Hadoop filesystem listing)."""
     jvm = spark.sparkContext._jvm
