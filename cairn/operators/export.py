@@ -30,7 +30,9 @@ MANIFEST_SCHEMA = T.StructType([
                                               T.StructField("end", T.StringType())])),
 ])
 
-_ARRIVAL_ORDER = (F.col("created_at").asc_nulls_last(), F.col("id").asc())
+def _arrival_order():
+    """Arrival order: created_at ascending with NULL last, ties by id."""
+    return (F.col("created_at").asc_nulls_last(), F.col("id").asc())
 
 
 def select_pending(events: DataFrame, since=None, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
@@ -43,8 +45,8 @@ def select_pending(events: DataFrame, since=None, limit: int | None = DEFAULT_LI
     if since is not None:
         df = df.filter(F.col("created_at") >= as_timestamp(since))
     if limit is not None:
-        df = df.orderBy(*_ARRIVAL_ORDER).limit(limit)
-    return df.withColumn("seq", F.row_number().over(Window.orderBy(*_ARRIVAL_ORDER)).cast("long"))
+        df = df.orderBy(*_arrival_order()).limit(limit)
+    return df.withColumn("seq", F.row_number().over(Window.orderBy(*_arrival_order())).cast("long"))
 
 
 def export_records(events: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def mark_exported(events: DataFrame, ids: DataFrame, as_of) -> DataFrame:
 
 def tenant_export_order(events: DataFrame) -> DataFrame:
     """Pending rows with ``seq``: position within their tenant by arrival, ties by id."""
-    w = Window.partitionBy("client_id").orderBy(*_ARRIVAL_ORDER)
+    w = Window.partitionBy("client_id").orderBy(*_arrival_order())
     return events.filter(F.col("processed_at").isNull()).withColumn("seq", F.row_number().over(w).cast("long"))
 
 
@@ -176,6 +178,6 @@ def write_by_tenant(ordered: DataFrame, dest: str) -> None:
     over several tasks and files; file names follow the range order.
     """
     n = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (ordered.repartitionByRange(n, F.col("client_id").asc_nulls_first(), *_ARRIVAL_ORDER)
-     .sortWithinPartitions(F.col("client_id").asc_nulls_first(), *_ARRIVAL_ORDER)
+    (ordered.repartitionByRange(n, F.col("client_id").asc_nulls_first(), *_arrival_order())
+     .sortWithinPartitions(F.col("client_id").asc_nulls_first(), *_arrival_order())
      .write.mode("overwrite").partitionBy("client_id").parquet(dest))

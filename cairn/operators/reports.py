@@ -14,8 +14,12 @@ from cairn.functions import jsonv
 from cairn.functions.timefmt import as_timestamp
 from cairn.operators.enrich import SENTINEL_PREFIXES, is_sentinel
 
-HOUR = F.expr("INTERVAL 1 HOUR")
-DAY = F.expr("INTERVAL 24 HOURS")
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
+
+
+def _day():
+    return F.expr("INTERVAL 24 HOURS")
 
 
 def count_events(events: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ ORDER BY hour DESC NULLS FIRST, client_id ASC NULLS LAST LIMIT 20"""
 def event_type_counts(events: DataFrame, as_of) -> DataFrame:
     """Per tenant and event type, rows that arrived in the 24 hours up to ``as_of``."""
     t = as_timestamp(as_of)
-    return (events.filter(F.col("client_id").isNotNull() & (F.col("created_at") >= t - DAY))
+    return (events.filter(F.col("client_id").isNotNull() & (F.col("created_at") >= t - _day()))
             .groupBy("client_id", "event_type").agg(F.count(F.lit(1)).alias("events")))
 
 
@@ -53,7 +57,7 @@ GROUP BY 1, 2"""
 
 def client_activity(events: DataFrame, as_of) -> DataFrame:
     t = as_timestamp(as_of)
-    return (events.filter(F.col("created_at") > t - HOUR).groupBy("client_id")
+    return (events.filter(F.col("created_at") > t - _hour()).groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("events"), F.min("created_at").alias("first_seen"),
                  F.max("created_at").alias("last_seen")))
 
@@ -95,7 +99,7 @@ GROUP BY 1"""
 def attribution_rate(events: DataFrame, as_of) -> DataFrame:
     """Share of last hour's rows with a tenant; ``tenant_rate`` excludes sentinels."""
     t = as_timestamp(as_of)
-    w = events.filter(F.col("created_at") > t - HOUR)
+    w = events.filter(F.col("created_at") > t - _hour())
     cid = F.col("client_id")
     total = F.count(F.lit(1))
     attributed = F.count_if(cid.isNotNull())
@@ -119,7 +123,7 @@ def export_backlog_health(events: DataFrame, as_of) -> DataFrame:
     t = as_timestamp(as_of)
     status = F.when(F.col("processed_at").isNotNull(), F.lit("exported")).otherwise(F.lit("pending"))
     age_hours = (F.unix_micros(t) - F.unix_micros(F.col("created_at"))) / 3_600_000_000.0
-    return (events.filter(F.col("created_at") > t - DAY).groupBy(status.alias("status"))
+    return (events.filter(F.col("created_at") > t - _day()).groupBy(status.alias("status"))
             .agg(F.count(F.lit(1)).alias("events"), F.avg(age_hours).alias("avg_age_hours")))
 
 
@@ -139,7 +143,7 @@ def table_growth(events: DataFrame, as_of) -> DataFrame:
     """
     t = as_timestamp(as_of)
     per_file = events.select("created_at", "_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("created_at") > t - DAY).alias("recent"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("created_at") > t - _day()).alias("recent"),
         F.max("file_size").alias("size"))
     return per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
                         F.coalesce(F.sum("recent"), F.lit(0)).cast("long").alias("last_24h"),

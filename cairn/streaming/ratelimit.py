@@ -26,7 +26,6 @@ from cairn.operators import throttle
 from cairn.sources import sinks
 
 LATENESS_US = 10 * 60 * 1_000_000
-WINDOW = F.expr("INTERVAL 60 SECONDS")
 
 STATE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("ip", T.StringType()),
