@@ -22,18 +22,28 @@ ISO_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    g = F.regexp_extract(text, ISO_PATTERN, idx)
-    return F.when(g != "", g)
+N_GROUPS = 20
+# The accepted text rewritten as its capture groups joined by commas (a group
+# that did not take part is empty), so one regex pass yields every part.
+_GROUP_LIST = ",".join(f"${i}" for i in range(1, N_GROUPS + 1))
 
 
-def _int(text: Column, idx: int) -> Column:
-    return _group(text, idx).cast("int")
+def _parts(text: Column) -> Column:
+    return F.split(F.when(text.rlike(ISO_PATTERN), F.regexp_replace(text, ISO_PATTERN, _GROUP_LIST)), ",")
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """UTC timestamp of an accepted ISO-8601 text, NULL for anything else."""
-    ok = text.rlike(ISO_PATTERN)
+    parts = _parts(text)
+
+    def _group(_, idx):
+        g = F.element_at(parts, idx)
+        return F.when(g != "", g)
+
+    def _int(_, idx):
+        return _group(None, idx).cast("int")
+
+    ok = parts.isNotNull()
     year = _int(text, 1)
     month = F.coalesce(_int(text, 2), _int(text, 4))
     day = F.coalesce(_int(text, 3), _int(text, 5))

@@ -71,6 +71,19 @@ def prepare_requests(requests: DataFrame, domains: DataFrame, key: str = "host")
     return with_redacted_payloads(df)
 
 
+# Columns of a prepared request that storing, quarantining and receipts read.
+STORE_INPUT_COLUMNS = [
+    "request_id", "received_at", "host", "origin", "content_type", "content_length", "x_forwarded_for",
+    "x_real_ip", "peer_ip", "user_agent", "body", "event_type", "session_id", "visitor_id", "site_id",
+    "event_time_text", "url", "path", "client_id", "ip_address", "reject_reason", "_is_batch", "_events", "_red",
+]
+
+
+def store_inputs(prepared: DataFrame) -> DataFrame:
+    """The prepared requests narrowed to what the ingest outputs read (cheaper to cache)."""
+    return prepared.select(*STORE_INPUT_COLUMNS)
+
+
 def _child_fields(ch: Column):
     own_time = jsonv.string_field(ch, "timestamp")
     return strip_ws(jsonv.string_field(ch, "eventType")), own_time

@@ -192,7 +192,7 @@ def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: st
     one task, so a request is stored whole or not at all.
     Returns the output paths.
     """
-    prepared = ingest.prepare_requests(requests, domains).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = ingest.store_inputs(ingest.prepare_requests(requests, domains)).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {"events": f"{out_dir}/events_log", "quarantine": f"{out_dir}/quarantine",
              "receipts": f"{out_dir}/receipts"}
     try:
