@@ -167,8 +167,8 @@ def mark_exported(events: DataFrame, ids: DataFrame, as_of) -> DataFrame:
 
 def tenant_export_order(events: DataFrame) -> DataFrame:
     """Pending rows with ``seq``: position within their tenant by arrival, ties by id."""
-    w = Window.partitionBy("client_id").orderBy(*_arrival_order())
-    return events.filter(F.col("processed_at").isNull()).withColumn("seq", F.row_number().over(w).cast("long"))
+    from cairn.operators.sequence import numbered_within
+    return numbered_within(events.filter(F.col("processed_at").isNull()), "client_id", list(_arrival_order()))
 
 
 def write_by_tenant(ordered: DataFrame, dest: str) -> None:

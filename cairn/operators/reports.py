@@ -281,10 +281,12 @@ def purchase_items(events: DataFrame) -> DataFrame:
 
 def audit_trail(events: DataFrame) -> DataFrame:
     """Each visitor's rows across tenants in arrival order, numbered from 1."""
-    w = Window.partitionBy("visitor_id").orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
-    return (events.filter(F.col("visitor_id").isNotNull())
-            .select("visitor_id", "id", F.row_number().over(w).cast("long").alias("seq"), "client_id",
-                    "site_id", "event_type", "created_at", "processed_at"))
+    from cairn.operators.sequence import numbered_within
+    rows = events.filter(F.col("visitor_id").isNotNull()).select(
+        "visitor_id", "id", "client_id", "site_id", "event_type", "created_at", "processed_at")
+    numbered = numbered_within(rows, "visitor_id", [F.col("created_at").asc_nulls_last(), F.col("id").asc()])
+    return numbered.select("visitor_id", "id", "seq", "client_id", "site_id", "event_type", "created_at",
+                           "processed_at")
 
 
 AUDIT_TRAIL_SQL = """

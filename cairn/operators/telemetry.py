@@ -49,25 +49,28 @@ def latency_p95(results: DataFrame) -> DataFrame:
     """95th percentile of successful latencies per step, at 1-based rank 0.95 * (n + 1).
 
     With at least 20 samples the value is interpolated between the two ranks
-    around that position; with fewer it is the maximum; with none, 0.
+    around that position; with fewer it is the maximum; with none, 0.  Ranks
+    come from :func:`numbered_within`, so a step holding most of the rows is
+    still sorted by many tasks; only the two rows at the wanted ranks per
+    step reach the final aggregate.
     """
+    from cairn.operators.sequence import numbered_within
     steps = results.select("step").distinct()
-    ok = results.filter(F.col("success") & F.col("response_ms").isNotNull()).select("step", "response_ms")
-    w = Window.partitionBy("step").orderBy("response_ms")
-    ranked = ok.withColumn("_rank", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("step")))
+    ok = results.filter(F.col("success") & F.col("response_ms").isNotNull()).select("step", "request_id", "response_ms")
+    per = ok.groupBy("step").agg(F.count(F.lit(1)).alias("_n"), F.max("response_ms").alias("_max"))
     r = F.lit(0.95) * (F.col("_n") + 1)
-    lower = F.floor(r)
-    frac = r - lower
-    per = ranked.groupBy("step").agg(
-        F.max("_n").alias("_n"),
-        F.max("response_ms").alias("_max"),
-        F.max(F.when(F.col("_rank") == lower, F.col("response_ms"))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == lower + 1, F.col("response_ms"))).alias("_hi"),
-        F.max(frac).alias("_frac"),
-    )
-    p95 = (F.when(F.col("_n") >= P95_MIN_SAMPLES, F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
+    per = per.select("step", "_n", "_max", F.floor(r).alias("_lo_rank"), (r - F.floor(r)).alias("_frac"))
+    ranked = numbered_within(ok, "step", [F.col("response_ms").asc(), F.col("request_id").asc()], out="_rank")
+    picked = (ranked.join(broadcast_if_small(per, 1_000_000), "step")
+              .filter((F.col("_rank") == F.col("_lo_rank")) | (F.col("_rank") == F.col("_lo_rank") + 1))
+              .groupBy("step").agg(
+                  F.max(F.when(F.col("_rank") == F.col("_lo_rank"), F.col("response_ms"))).alias("_lo"),
+                  F.max(F.when(F.col("_rank") == F.col("_lo_rank") + 1, F.col("response_ms"))).alias("_hi")))
+    stats = per.join(picked, "step", "left")
+    p95 = (F.when(F.col("_n") >= P95_MIN_SAMPLES,
+                  F.col("_lo") + F.col("_frac") * (F.coalesce(F.col("_hi"), F.col("_lo")) - F.col("_lo")))
            .otherwise(F.col("_max")))
-    return (steps.join(per, "step", "left")
+    return (steps.join(stats, "step", "left")
             .select("step", F.coalesce(p95, F.lit(0.0)).cast("double").alias("p95_response_ms")))
 
 
