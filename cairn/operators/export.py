@@ -181,3 +181,22 @@ def write_by_tenant(ordered: DataFrame, dest: str) -> None:
     (ordered.repartitionByRange(n, F.col("client_id").asc_nulls_first(), *_arrival_order())
      .sortWithinPartitions(F.col("client_id").asc_nulls_first(), *_arrival_order())
      .write.mode("overwrite").partitionBy("client_id").parquet(dest))
+
+
+SELECT_PENDING_SQL = """
+SELECT seq, id, created_at FROM (
+  SELECT row_number() OVER (ORDER BY created_at ASC NULLS LAST, id) AS seq, id, created_at
+  FROM events_log WHERE processed_at IS NULL) WHERE seq <= 10000"""
+
+MARK_EXPORTED_SQL = """
+WITH sel AS (SELECT id FROM (
+  SELECT id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id) AS seq
+  FROM events_log WHERE processed_at IS NULL) WHERE seq <= 10000)
+SELECT e.id, CASE WHEN s.id IS NOT NULL THEN TIMESTAMPTZ '2026-03-31 23:30:00+00' ELSE e.processed_at END AS processed_at,
+       CASE WHEN s.id IS NOT NULL OR e.processed_at IS NOT NULL THEN 'exported' ELSE 'pending' END AS export_status
+FROM events_log e LEFT JOIN sel s ON e.id = s.id"""
+
+EXPORT_BY_TENANT_SQL = """
+SELECT client_id, id,
+       row_number() OVER (PARTITION BY client_id ORDER BY created_at ASC NULLS LAST, id) AS seq
+FROM events_log WHERE processed_at IS NULL"""

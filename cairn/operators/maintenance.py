@@ -120,3 +120,56 @@ def attach_tenant_config(events: DataFrame, tenants: DataFrame) -> DataFrame:
               .when(~F.col("active"), F.lit("inactive"))
               .otherwise(F.lit("unknown")))
     return df.select("id", "client_id", "privacy_level", "salt", "active", status.alias("tenant_status"))
+
+
+# Reference SQL of the next states at as_of 2026-03-31 23:30:00 UTC.
+_AS_OF_SQL = "TIMESTAMPTZ '2026-03-31 23:30:00+00'"
+
+MARK_AGED_EXPORTED_SQL = f"""
+SELECT id, CASE WHEN client_id = 'tn_q7hotk' AND processed_at IS NULL
+                 AND created_at < {_AS_OF_SQL} - INTERVAL 1 HOUR THEN {_AS_OF_SQL} ELSE processed_at END AS processed_at
+FROM events_log"""
+
+PURGE_EXPORTED_SQL = f"""
+SELECT id, processed_at FROM events_log
+WHERE NOT coalesce(processed_at < {_AS_OF_SQL} - INTERVAL 7 DAY, false)"""
+
+EXPIRE_PENDING_SQL = f"""
+SELECT id, CASE WHEN processed_at IS NULL AND created_at < {_AS_OF_SQL} - INTERVAL 30 DAY
+                THEN {_AS_OF_SQL} ELSE processed_at END AS processed_at
+FROM events_log"""
+
+RETENTION_CYCLE_SQL = f"""
+WITH expired AS ({EXPIRE_PENDING_SQL})
+SELECT id, processed_at FROM expired
+WHERE NOT coalesce(processed_at < {_AS_OF_SQL} - INTERVAL 7 DAY, false)"""
+
+ERASE_VISITORS_SQL = """
+SELECT id, visitor_id, client_id FROM events_log e
+WHERE NOT EXISTS (SELECT 1 FROM erasures r WHERE r.visitor_id = e.visitor_id AND r.client_id = e.client_id)"""
+
+PSEUDONYMIZE_IPS_SQL = """
+SELECT e.id,
+       CASE WHEN g.client_id IS NOT NULL AND e.ip_address IS NOT NULL
+                 AND NOT regexp_full_match(e.ip_address, '[0-9a-f]{64}')
+            THEN sha256(coalesce(g.salt, '') || e.ip_address) ELSE e.ip_address END AS ip_address
+FROM events_log e LEFT JOIN (SELECT client_id, salt FROM tenants WHERE privacy_level = 'gdpr') g
+  ON e.client_id = g.client_id"""
+
+PRIVACY_MAINTENANCE_SQL = """
+SELECT e.id,
+       CASE WHEN g.client_id IS NOT NULL AND e.ip_address IS NOT NULL
+                 AND NOT regexp_full_match(e.ip_address, '[0-9a-f]{64}')
+            THEN sha256(coalesce(g.salt, '') || e.ip_address) ELSE e.ip_address END AS ip_address
+FROM events_log e LEFT JOIN (SELECT client_id, salt FROM tenants WHERE privacy_level = 'gdpr') g
+  ON e.client_id = g.client_id
+WHERE NOT EXISTS (SELECT 1 FROM erasures r WHERE r.visitor_id = e.visitor_id AND r.client_id = e.client_id)"""
+
+ATTACH_TENANT_CONFIG_SQL = """
+SELECT e.id, e.client_id, t.privacy_level, t.salt, t.active,
+       CASE WHEN t.client_id IS NULL THEN 'missing' WHEN t.active THEN 'active'
+            WHEN NOT t.active THEN 'inactive' ELSE 'unknown' END AS tenant_status
+FROM events_log e LEFT JOIN tenants t ON e.client_id = t.client_id"""
+
+VALIDATE_TENANTS_SQL = """
+SELECT client_id, coalesce(regexp_full_match(client_id, '[A-Za-z0-9_-]{3,100}'), false) AS valid FROM tenants"""

@@ -208,3 +208,60 @@ def monitor_summary(snapshots: DataFrame, stats: DataFrame) -> DataFrame:
     for part in (n, lat, rates, cpu):
         out = out.join(part, "run_id", "left")
     return out.select("run_id", "snapshots_n", "mean_ms", "stddev_ms", "events_per_minute", "api_cpu", "db_cpu")
+
+
+LOAD_SUMMARY_SQL = """
+SELECT step, max(target_eps) AS target_eps, count(*) AS requests,
+       count(*) FILTER (WHERE NOT success) AS failures,
+       100.0 * count(*) FILTER (WHERE success) / count(*) AS success_pct,
+       coalesce(sum(batch_size) FILTER (WHERE success), 0) AS events,
+       coalesce(sum(batch_size) FILTER (WHERE success), 0) / max(duration_s) AS events_per_s,
+       count(*) FILTER (WHERE success) / max(duration_s) AS requests_per_s,
+       coalesce(avg(response_ms) FILTER (WHERE success), 0) AS avg_response_ms,
+       coalesce(max(response_ms) FILTER (WHERE success), 0) AS max_response_ms,
+       coalesce(avg(batch_size) FILTER (WHERE success), 0) AS avg_batch_size,
+       max(cpu_percent) AS max_cpu, max(memory_percent) AS max_memory
+FROM load_results GROUP BY step"""
+
+WORKER_ROLLUP_SQL = """
+WITH w AS (
+  SELECT step, worker_id, count(*) FILTER (WHERE success) AS s, count(*) FILTER (WHERE NOT success) AS f,
+         coalesce(sum(batch_size) FILTER (WHERE success), 0) AS e,
+         coalesce(avg(response_ms) FILTER (WHERE success), 0) AS ms, max(duration_s) AS d
+  FROM load_results GROUP BY step, worker_id)
+SELECT step, count(*) AS workers, sum(s) AS successes, sum(f) AS failures, sum(e) AS events,
+       100.0 * sum(s) / (sum(s) + sum(f)) AS success_pct, sum(e) / max(d) AS events_per_s,
+       coalesce(avg(ms) FILTER (WHERE ms > 0), 0) AS avg_response_ms
+FROM w GROUP BY step"""
+
+LATENCY_P95_SQL = """
+WITH ok AS (
+  SELECT step, response_ms, row_number() OVER (PARTITION BY step ORDER BY response_ms, request_id) AS rk,
+         count(*) OVER (PARTITION BY step) AS n
+  FROM load_results WHERE success AND response_ms IS NOT NULL),
+agg AS (
+  SELECT step, max(n) AS n, max(response_ms) AS mx,
+         max(response_ms) FILTER (WHERE rk = floor(0.95 * (n + 1))) AS lo,
+         max(response_ms) FILTER (WHERE rk = floor(0.95 * (n + 1)) + 1) AS hi,
+         max(0.95 * (n + 1) - floor(0.95 * (n + 1))) AS fr
+  FROM ok GROUP BY step)
+SELECT s.step, CAST(coalesce(CASE WHEN n >= 20 THEN lo + fr * (hi - lo) ELSE mx END, 0.0) AS DOUBLE) AS p95_response_ms
+FROM (SELECT DISTINCT step FROM load_results) s LEFT JOIN agg USING (step)"""
+
+LATENCY_STABILITY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM snapshots)
+SELECT run_id, count(response_time_ms) AS samples, avg(response_time_ms) AS mean_ms,
+       min(response_time_ms) AS min_ms, max(response_time_ms) AS max_ms,
+       CASE WHEN count(response_time_ms) = 1 THEN 0.0 ELSE stddev_samp(response_time_ms) END AS stddev_ms
+FROM s GROUP BY run_id"""
+
+SERVICE_CPU_STATS_SQL = """
+WITH v AS (
+  SELECT run_id,
+         CASE WHEN lower(container) LIKE '%fastapi%' THEN 'fastapi'
+              WHEN lower(container) LIKE '%postgres%' THEN 'postgres' END AS service,
+         TRY_CAST(trim(rtrim(cpu_percent, '%')) AS DOUBLE) AS v
+  FROM container_stats)
+SELECT run_id, service, count(*) AS samples, avg(v) AS mean_cpu, max(v) AS max_cpu,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS stddev_cpu
+FROM v WHERE service IS NOT NULL AND v IS NOT NULL GROUP BY run_id, service"""

@@ -142,3 +142,17 @@ def denied_by_ip(access_log: DataFrame, rules=RULES) -> DataFrame:
         F.count(F.lit(1)).alias("limited"), F.count_if(denied).alias("denied"),
         F.min(F.when(denied, F.col("ts"))).alias("first_denied"),
         F.max(F.when(denied, F.col("ts"))).alias("last_denied"))
+
+
+ASSIGN_RATE_LIMITS_SQL = """
+SELECT request_id,
+       CASE WHEN path = '/health' THEN NULL
+            WHEN starts_with(path, '/api/v1/admin/') THEN '/api/v1/admin/'
+            WHEN starts_with(path, '/api/v1/config/') THEN '/api/v1/config/'
+            WHEN starts_with(path, '/pixel/') THEN '/pixel/' END AS rule,
+       CAST(CASE WHEN path = '/health' THEN 0
+            WHEN starts_with(path, '/api/v1/admin/') THEN 30
+            WHEN starts_with(path, '/api/v1/config/') THEN 60
+            WHEN starts_with(path, '/pixel/') THEN 100 ELSE 0 END AS INTEGER) AS limit_per_minute,
+       path = '/health' AS exempt
+FROM access_log"""
