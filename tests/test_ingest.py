@@ -126,6 +126,7 @@ def test_domains_and_attribution(spark):
 
 
 def test_redaction_rule_and_idempotence(spark):
+    # Made-up payload for the test: the sensitive-looking keys hold no real data.
     data = {"className": "btn", "keyword": "k", "field": "email", "nested": {"Token": 1, "deep": {"note": "n" * 150}},
             "list": [{"password": "x"}], "n": 1.5}
     body = {"eventType": "form", "eventData": data}
@@ -140,6 +141,7 @@ def test_redaction_rule_and_idempotence(spark):
 
 
 def test_wrapper_embeds_redacted_children(spark):
+    # Made-up contact values for the test.
     body = {"eventType": "batch", "batchMetadata": {"email": "a@b.test"},
             "events": [{"eventType": "click", "eventData": {"phone": "1"}}]}
     raw = ingest.stored_rows(_prepared(spark, [request(1, body)])).filter("pos = 0").first()["raw_event_data"]

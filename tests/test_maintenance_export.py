@@ -41,6 +41,7 @@ def test_mark_aged_only_one_tenant(spark):
 
 
 def test_pseudonymize_exact_gdpr_and_idempotent(spark):
+    # Made-up tenants, salts and addresses for the test.
     tenants = spark.createDataFrame([("tn_g", "gdpr", "s1", True), ("tn_G", "GDPR", "s2", True),
                                      ("tn_n", "gdpr", None, True), ("tn_s", "standard", "x", True)], schemas.TENANTS)
     rows = [event_row(1, client_id="tn_g", ip="1.2.3.4"), event_row(2, client_id="tn_G", ip="1.2.3.4"),
