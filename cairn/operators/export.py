@@ -46,7 +46,10 @@ def select_pending(events: DataFrame, since=None, limit: int | None = DEFAULT_LI
         df = df.filter(F.col("created_at") >= as_timestamp(since))
     if limit is not None:
         df = df.orderBy(*_arrival_order()).limit(limit)
-    return df.withColumn("seq", F.row_number().over(Window.orderBy(*_arrival_order())).cast("long"))
+        return df.withColumn("seq", F.row_number().over(Window.orderBy(*_arrival_order())).cast("long"))
+    # Every candidate: number them without gathering them in one task.
+    from cairn.operators.sequence import numbered_within
+    return numbered_within(df.withColumn("_all", F.lit(0)), "_all", list(_arrival_order())).drop("_all")
 
 
 def export_records(events: DataFrame) -> DataFrame:

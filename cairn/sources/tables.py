@@ -30,9 +30,19 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(read_table(spark, data_dir, "requests"))
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Keep one copy of each ``request_id``."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Keep one copy of each ``request_id``.
+
+    Copies of a request are whole-row repeats, so they share ``received_at``;
+    de-duplicating on ``(received_at, request_id)`` after range partitioning
+    on those columns is the same result in the same single exchange, and
+    leaves each task a contiguous span of arrival time.  Writers partitioned
+    by arrival date then create about one file per task instead of one per
+    task and date, and a busy day is split over several tasks.
+    """
+    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (requests.repartitionByRange(n, "received_at", "request_id")
+            .dropDuplicates(["received_at", "request_id"]))
 
 
 def scan_events(spark: SparkSession, path: str, since=None, until=None, partitioned: bool = False) -> DataFrame:
