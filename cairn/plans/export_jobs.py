@@ -138,6 +138,9 @@ def run_export(events: DataFrame, config: ExportConfig, as_of, run_dir: str, sin
         return ExportResult(True, 0, [], state_path)
     uploads = deliver(selection, config, as_of)
     ok = all(u[1] for u in uploads)
+    spark = events.sparkSession
+    (spark.createDataFrame(uploads, UPLOAD_SCHEMA).withColumn("rows_exported", F.lit(n if ok else 0).cast("long"))
+     .coalesce(1).write.mode("errorifexists").json(f"{run_dir}/report"))
     next_state = export.mark_exported(events, selection.select("id"), as_of) if ok else events
     sinks.write_state(next_state, state_path)
     return ExportResult(ok, n if ok else 0, uploads, state_path)

@@ -171,3 +171,15 @@ def test_screen_reason_numbers(spark):
                                 ("-5", None)], "cl string, ct string")
     got = [r[0] for r in df.select(validate.screen_reason(F.col("cl"), F.col("ct"))).collect()]
     assert got == [None, "too_large", "too_large", None, "bad_content_type"]
+
+
+def test_rerun_with_same_run_id_stores_nothing_twice(spark, tmp_path):
+    from cairn.plans.ingest_jobs import run_ingest
+    rows = [request(1, {"eventType": "batch", "events": [{"eventType": "a"}]}), request(2, {"eventType": "b"}),
+            request(3, {"eventType": 7})]
+    out = str(tmp_path / "ingest")
+    for _ in range(2):
+        paths = run_ingest(requests_df(spark, rows), domains_df(spark), out, run_id="r1")
+    assert spark.read.parquet(paths["events"]).count() == 3
+    assert spark.read.parquet(paths["receipts"]).count() == 3
+    assert spark.read.parquet(paths["quarantine"]).select("request_id").collect()[0][0] == 3

@@ -119,3 +119,27 @@ def test_tenant_status(spark):
     rows = [event_row(i, client_id=c) for i, c in enumerate(["tn_a", "tn_b", "tn_c", "unknown_x", None])]
     got = {r[0]: r[5] for r in maintenance.attach_tenant_config(events_df(spark, rows), tenants).collect()}
     assert got == {0: "active", 1: "inactive", 2: "unknown", 3: "missing", 4: "missing"}
+
+
+def test_run_export_marks_only_when_every_target_succeeds(spark, tmp_path):
+    import pytest
+    from cairn.plans.export_jobs import ExportConfig, run_export
+    from cairn.sources.sinks import read_state
+    rows = [event_row(i, created_at=T - timedelta(minutes=i)) for i in range(1, 4)]
+    ev = events_df(spark, rows)
+    blocker = tmp_path / "blocker"
+    blocker.write_text("a file where the backup folder should go")
+    bad = ExportConfig(client=str(tmp_path / "client"), backup=str(blocker / "backup"), fmt="parquet")
+    result = run_export(ev, bad, AS_OF, str(tmp_path / "run1"))
+    assert not result.success and result.rows_exported == 0
+    assert [u[1] for u in result.uploads] == [True, False]
+    state = read_state(spark, result.state_path)
+    assert state.filter(F.col("processed_at").isNotNull()).count() == 0
+    good = ExportConfig(client=str(tmp_path / "client2"), fmt="csv")
+    result = run_export(ev, good, AS_OF, str(tmp_path / "run2"))
+    assert result.success and result.rows_exported == 3
+    assert read_state(spark, result.state_path).filter(F.col("processed_at") == T).count() == 3
+    with pytest.raises(ValueError):
+        run_export(ev, ExportConfig(client=None), AS_OF, str(tmp_path / "run3"))
+    with pytest.raises(ValueError):
+        run_export(ev, ExportConfig(client=str(tmp_path / "c"), fmt="xml"), AS_OF, str(tmp_path / "run4"))
