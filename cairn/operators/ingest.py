@@ -29,22 +29,37 @@ def _payload_text(v: Column) -> Column:
     return F.when(jsonv.is_present(v), F.to_json(v))
 
 
+def _native_redacted(v: Column) -> Column:
+    """Redacted text of a present payload natively; NULL when absent or too deep for expressions."""
+    text = _payload_text(v)
+    redacted = F.when(jsonv.is_json_object(v), payload.redact_native(v)).otherwise(text)
+    return F.when(payload.needs_redaction(text), redacted).otherwise(text)
+
+
 def with_redacted_payloads(df: DataFrame) -> DataFrame:
     """Add ``_red``: redacted JSON texts [eventData, batchMetadata, child eventData...].
 
-    Payloads that certainly need no change are passed through natively; only
-    requests holding a payload that may need redaction cross to Python.
+    Payloads that certainly need no change keep their text; the others are
+    redacted by expressions to a fixed object depth.  Only a request holding a
+    payload nested deeper than that crosses to Python, which applies the same
+    rule at any depth.
     """
     children = F.coalesce(F.col("_events"), F.array().cast("array<variant>"))
     texts = F.concat(
         F.array(_payload_text(F.col("_f_eventData")), _payload_text(F.col("_f_batchMetadata"))),
         F.transform(children, lambda ch: _payload_text(jsonv.field(ch, "eventData"))),
     )
-    df = df.withColumn("_texts", texts)
-    need = F.exists(F.col("_texts"), payload.needs_redaction)
+    natives = F.concat(
+        F.array(_native_redacted(F.col("_f_eventData")), _native_redacted(F.col("_f_batchMetadata"))),
+        F.transform(children, lambda ch: _native_redacted(jsonv.field(ch, "eventData"))),
+    )
+    df = df.withColumn("_texts", texts).withColumn("_natives", natives)
+    need = F.exists(F.arrays_zip(F.col("_texts").alias("t"), F.col("_natives").alias("n")),
+                    lambda z: z["t"].isNotNull() & z["n"].isNull())
     df = df.withColumn("_need_redact", need)
     redacted = payload.redact_texts_udf(F.when(F.col("_need_redact"), F.col("_texts")))
-    return df.withColumn("_red", F.when(F.col("_need_redact"), redacted).otherwise(F.col("_texts"))).drop("_texts")
+    return (df.withColumn("_red", F.when(F.col("_need_redact"), redacted).otherwise(F.col("_natives")))
+              .drop("_texts", "_natives"))
 
 
 def prepare_requests(requests: DataFrame, domains: DataFrame, key: str = "host") -> DataFrame:

@@ -183,3 +183,19 @@ def test_rerun_with_same_run_id_stores_nothing_twice(spark, tmp_path):
     assert spark.read.parquet(paths["events"]).count() == 3
     assert spark.read.parquet(paths["receipts"]).count() == 3
     assert spark.read.parquet(paths["quarantine"]).select("request_id").collect()[0][0] == 3
+
+
+def test_native_redaction_equals_python_rule(spark):
+    from cairn.functions.payload import redact_text
+    # Made-up payloads for the test, including one nested deeper than the native depth.
+    deep = {"a": {"b": {"c": {"d": {"e": {"password": "p", "f": "x" * 120}}}}}}
+    payloads = [
+        {"note": "é" * 150, "Key": 1, "arr": [{"token": "t"}], "q": 'say "hi"\n', "n": None, "ok": True},
+        deep,
+        {"emailAddress": {"nested": 1}, "plain": {"inner": {"cvv": 123, "x": "y"}}},
+        {},
+    ]
+    rows = [request(i + 1, {"eventType": "form", "eventData": p}) for i, p in enumerate(payloads)]
+    got = {r[0]: r[1] for r in ingest.explode_rows(_prepared(spark, rows)).select("request_id", "event_data").collect()}
+    for i, p in enumerate(payloads):
+        assert json.loads(got[i + 1]) == json.loads(redact_text(json.dumps(p)))
