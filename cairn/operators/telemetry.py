@@ -175,16 +175,23 @@ def service_cpu_stats(stats: DataFrame) -> DataFrame:
 
 
 def counter_rates(snapshots: DataFrame) -> DataFrame:
-    """Event-count growth and rates over the real elapsed time, per run (two counts at least)."""
-    df = _distinct_snapshots(snapshots).filter(F.col("total_events").isNotNull())
-    w = Window.partitionBy("run_id").orderBy("ts", "total_events")
-    df = df.withColumn("_delta", F.col("total_events") - F.lag("total_events").over(w))
-    agg = df.groupBy("run_id").agg(
+    """Event-count growth and rates over the real elapsed time, per run (two counts at least).
+
+    Counts are numbered within their run in time order (balanced even when
+    one run holds most polls), and each is joined to its predecessor on
+    ``(run_id, position)`` to form the successive increments.
+    """
+    from cairn.operators.sequence import numbered_within
+    df = _distinct_snapshots(snapshots).filter(F.col("total_events").isNotNull()).select("run_id", "ts", "total_events")
+    numbered = numbered_within(df, "run_id", [F.col("ts").asc(), F.col("total_events").asc()], out="_i")
+    prev = numbered.select("run_id", (F.col("_i") + 1).alias("_i"), F.col("total_events").alias("_prev"))
+    deltas = (numbered.join(prev, ["run_id", "_i"], "inner")
+              .groupBy("run_id").agg(F.stddev_samp(F.col("total_events") - F.col("_prev")).alias("_sd")))
+    agg = numbered.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by("total_events", F.struct("ts", "total_events")).alias("_first"),
-        F.max_by("total_events", F.struct("ts", "total_events")).alias("_last"),
-        F.min("ts").alias("_t0"), F.max("ts").alias("_t1"),
-        F.stddev_samp("_delta").alias("_sd"))
+        F.min_by("total_events", "_i").alias("_first"), F.max_by("total_events", "_i").alias("_last"),
+        F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
+    agg = agg.join(deltas, "run_id", "left")
     minutes = (F.unix_micros("_t1") - F.unix_micros("_t0")) / 60_000_000.0
     per_min = F.when(F.col("minutes") != 0, (F.col("growth") / F.col("minutes")))
     return (agg.filter(F.col("_n") >= 2)
