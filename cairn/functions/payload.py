@@ -75,39 +75,6 @@ def needs_redaction(text: Column) -> Column:
     )
 
 
-NATIVE_REDACT_DEPTH = 4  # object levels redacted by expressions; deeper payloads use the Python rule
-
-
-def _json_string(text: Column) -> Column:
-    """``text`` as a JSON string literal (escaped, quoted)."""
-    return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
-
-
-def redact_native(v: Column, depth: int = NATIVE_REDACT_DEPTH) -> Column:
-    """JSON text of the redacted object variant ``v`` (see :func:`redact_object`).
-
-    NULL when ``v`` nests objects deeper than ``depth`` levels; the caller
-    then applies the Python rule.  Keys come out sorted (variant order).
-    """
-    from cairn.functions import jsonv
-    parts_regex = "|".join(SENSITIVE_KEY_PARTS)
-    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-
-    def entry(e):
-        key, val = e["key"], e["value"]
-        text = F.try_variant_get(val, "$", "string")
-        nested = redact_native(val, depth - 1) if depth > 1 else F.lit(None).cast("string")
-        out = (F.when(F.lower(key).rlike(parts_regex), F.lit('"' + REDACTED + '"'))
-               .when(jsonv.is_json_object(val), nested)
-               .when(jsonv.is_json_string(val) & (F.length(text) > MAX_STRING_CHARS),
-                     _json_string(F.concat(F.substring(text, 1, MAX_STRING_CHARS), F.lit("..."))))
-               .otherwise(F.to_json(val)))
-        return F.concat(_json_string(key), F.lit(":"), out)
-
-    parts = F.transform(entries, entry)
-    return F.when(~F.exists(parts, lambda x: x.isNull()), F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}")))
-
-
 def python_json_size(value) -> int:
     """Bytes of Python's default ``json.dumps`` text of ``value``."""
     return len(json.dumps(value).encode("utf-8"))

@@ -185,7 +185,7 @@ def test_rerun_with_same_run_id_stores_nothing_twice(spark, tmp_path):
     assert spark.read.parquet(paths["quarantine"]).select("request_id").collect()[0][0] == 3
 
 
-def test_native_redaction_equals_python_rule(spark):
+def test_pipeline_redaction_equals_rule_at_any_depth(spark):
     from cairn.functions.payload import redact_text
     # Made-up payloads for the test, including one nested deeper than the native depth.
     deep = {"a": {"b": {"c": {"d": {"e": {"password": "p", "f": "x" * 120}}}}}}
