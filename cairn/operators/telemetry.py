@@ -272,3 +272,25 @@ WITH v AS (
 SELECT run_id, service, count(*) AS samples, avg(v) AS mean_cpu, max(v) AS max_cpu,
        CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS stddev_cpu
 FROM v WHERE service IS NOT NULL AND v IS NOT NULL GROUP BY run_id, service"""
+
+SLO_CHECK_SQL = f"""
+WITH s AS ({LOAD_SUMMARY_SQL})
+SELECT step,
+       coalesce(success_pct >= 99, false) AND coalesce(events_per_s >= 5.5, false)
+         AND coalesce(avg_response_ms <= 100, false) AS passed,
+       list_filter([CASE WHEN NOT coalesce(success_pct >= 99, false) THEN 'success_rate' END,
+                    CASE WHEN NOT coalesce(events_per_s >= 5.5, false) THEN 'throughput' END,
+                    CASE WHEN NOT coalesce(avg_response_ms <= 100, false) THEN 'latency' END], lambda x: x IS NOT NULL) AS misses
+FROM s"""
+
+CAPACITY_ANALYSIS_SQL = f"""
+WITH s AS ({LOAD_SUMMARY_SQL}), p AS ({LATENCY_P95_SQL}),
+j AS (SELECT s.*, p.p95_response_ms FROM s JOIN p USING (step)),
+best AS (SELECT events_per_s, step FROM j
+         WHERE success_pct >= 95 OR NOT EXISTS (SELECT 1 FROM j WHERE success_pct >= 95)
+         ORDER BY events_per_s DESC, step ASC LIMIT 1)
+SELECT (SELECT events_per_s FROM best) AS max_reliable_eps, (SELECT step FROM best) AS peak_step,
+       (SELECT target_eps FROM j WHERE success_pct < 98 OR p95_response_ms > 200 ORDER BY step LIMIT 1) AS degradation_eps,
+       (SELECT target_eps FROM j WHERE success_pct < 95 ORDER BY step LIMIT 1) AS stop_eps,
+       (SELECT max(max_cpu) FROM j) AS max_cpu, (SELECT max(max_memory) FROM j) AS max_memory,
+       (SELECT sum(events) FROM j) AS total_events, (SELECT count(*) FROM j) AS steps"""

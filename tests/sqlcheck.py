@@ -22,6 +22,8 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -48,7 +50,8 @@ def _norm_value(v):
 def rows_of(pdf: pd.DataFrame) -> list:
     out = []
     for rec in pdf.itertuples(index=False):
-        out.append(tuple(_norm_value(None if (not isinstance(x, (list, tuple, dict)) and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm_value(x if isinstance(x, (list, tuple, dict)) or type(x).__name__ == "ndarray"
+                                     or not pd.isna(x) else None) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 

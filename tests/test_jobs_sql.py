@@ -12,6 +12,8 @@ CASES = [
     ("load_summary", telemetry_jobs.load_summary, telemetry.LOAD_SUMMARY_SQL),
     ("worker_rollup", telemetry_jobs.worker_rollup, telemetry.WORKER_ROLLUP_SQL),
     ("latency_p95", telemetry_jobs.latency_p95, telemetry.LATENCY_P95_SQL),
+    ("slo_check", telemetry_jobs.slo_check, telemetry.SLO_CHECK_SQL),
+    ("capacity_analysis", telemetry_jobs.capacity_analysis, telemetry.CAPACITY_ANALYSIS_SQL),
     ("latency_stability", telemetry_jobs.latency_stability, telemetry.LATENCY_STABILITY_SQL),
     ("service_cpu_stats", telemetry_jobs.service_cpu_stats, telemetry.SERVICE_CPU_STATS_SQL),
     ("assign_rate_limits", telemetry_jobs.assign_rate_limits, throttle.ASSIGN_RATE_LIMITS_SQL),
