@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,18 +54,38 @@ def _anchors(block: int, buckets: int):
     return run
 
 
-def _grouped(keys, *columns):
-    """Rows (key, packed columns): one per run of equal keys."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    cuts = A.runs(keys)
-    data = np.ascontiguousarray(columns[0][order])
-    return pa.record_batch([pa.array(keys[cuts[:-1]] if len(keys) else keys),
-                            A.binary_rows(data.tobytes(), cuts * data.itemsize)], names=["_key", "at"])
+def _to_rows(found, buckets: int):
+    """Places packed by the bucket of their row key, to be gathered there."""
+    key, at = map(np.concatenate, zip(*found))
+    h = A.mix(key.view(np.uint64))
+    order = np.lexsort((key, bucket_of(h, buckets)))
+    return packed_batch([*bucket_rows(bucket_of(h, buckets)[order], 0, key[order].view(np.uint64), at[order])])
+
 
+def _gathered(batches):
+    """One row (row key, places) for each text with any."""
 
-def _shared_blocks(batches):
-    """Blocks whose words start at more than one place: (row key, block numbers)."""
+    def flush(held):
+        key, at = map(np.concatenate, zip(*held))
+        order = np.argsort(key, kind="stable")
+        key, at = key[order], at[order]
+        cuts = A.runs(key)
+        return pa.record_batch([pa.array(key[cuts[:-1]].view(np.int64)), A.binary_rows(at.tobytes(), 4 * cuts)], names=["_key", "at"])
+
+    now, held = None, []
+    for batch in batches:
+        for bucket, data in zip(batch["bucket"].to_pylist(), batch["data"].to_pylist()):
+            if bucket != now and held:
+                yield flush(held)
+                held = []
+            now = bucket
+            held.append(read_columns(data, np.uint64, np.uint32))
+    if held:
+        yield flush(held)
+
+
+def _shared_blocks(buckets: int, batches):
+    """Blocks whose words start at more than one place: row keys and block numbers."""
     now, seen, shared = None, [], None
     for batch in batches:
         found = []
@@ -81,11 +103,11 @@ def _shared_blocks(batches):
                 hit = shared[np.minimum(np.searchsorted(shared, low), len(shared) - 1)] == low
                 found.append((key[hit], at[hit]))
         if found:
-            yield _grouped(*map(np.concatenate, zip(*found)))
+            yield _to_rows(found, buckets)
 
 
 def _positions(row) -> np.ndarray:
-    return np.frombuffer(b"".join(row), np.uint32).astype(np.int64) if row else np.zeros(0, np.int64)
+    return np.frombuffer(row or b"", np.uint32).astype(np.int64)
 
 
 def _windows(width: int, block: int, buckets: int):
@@ -130,8 +152,8 @@ def _windows(width: int, block: int, buckets: int):
     return run
 
 
-def _later_windows(batches):
-    """Windows whose words also start in a smaller document: (row key, first words)."""
+def _later_windows(buckets: int, batches):
+    """Windows whose words also start in a smaller document: row keys and first words."""
     now, least, table = None, [], None
     for batch in batches:
         found = []
@@ -150,7 +172,7 @@ def _later_windows(batches):
             later = table[1][np.searchsorted(table[0], h)] < rank
             found.append((key[later], at[later]))
         if found:
-            yield _grouped(*map(np.concatenate, zip(*found)))
+            yield _to_rows(found, buckets)
 
 
 def _cut(width: int, names: list[str]):
@@ -211,18 +233,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = keyed(docs, id_col, text_col)
     texts = rows.select("_key", "_rank", F.col(text_col).alias("text"))
     buckets = bucket_count(docs, F.length(text_col), 256 << 20)
+    gathered = lambda found: saved(dealt(found, buckets).mapInArrow(_gathered, "_key long, at binary"), "repeats")
     shared = (dealt(texts.select("_key", "text").mapInArrow(_anchors(block, buckets), PACKED), buckets)
-              .mapInArrow(_shared_blocks, "_key long, at binary")
-              .groupBy("_key").agg(F.collect_list("at").alias("at")))
-    near = texts.join(saved(shared, "repeats"), "_key")
+              .mapInArrow(partial(_shared_blocks, buckets), PACKED))
+    near = texts.join(gathered(shared), "_key")
     later = (dealt(near.mapInArrow(_windows(width, block, buckets), PACKED), buckets)
-             .mapInArrow(_later_windows, "_key long, at binary")
-             .groupBy("_key").agg(F.collect_list("at").alias("at")))
+             .mapInArrow(partial(_later_windows, buckets), PACKED))
     names = docs.columns
     flat = rows.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)], "_key", F.col(text_col).alias("text"))
     kept = [f"c{i}" for i in range(len(names))]
     schema = schema_with(flat.select(*kept), "kept_text string, n_words long, n_removed long")
-    out = flat.join(saved(later, "repeats"), "_key", "left").mapInArrow(_cut(width, kept), schema)
+    out = flat.join(gathered(later), "_key", "left").mapInArrow(_cut(width, kept), schema)
     return out.toDF(*names, "kept_text", "n_words", "n_removed")
 
 
