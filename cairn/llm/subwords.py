@@ -145,10 +145,11 @@ def merge_segments(model: dict, symbol: np.ndarray, cuts: np.ndarray):
         keep[take + 1] = False
         place = np.cumsum(keep) - 1
         symbol, segment, rank, made = symbol[keep], segment[keep], rank[keep], made[keep]
-        new = place[take]
-        new = np.unique(np.concatenate([new, new[new > 0] - 1]))
-        rank[new], last = NONE, len(symbol) - 1
-        new = new[new < last]
+        changed = np.zeros(len(symbol) + 1, bool)
+        changed[place[take]] = changed[place[take] - 1] = True
+        new = np.flatnonzero(changed[:-1])
+        rank[new] = NONE
+        new = new[new < len(symbol) - 1]
         new = new[segment[new] == segment[new + 1]]
         rank[new], made[new] = _pair(model, symbol[new], symbol[new + 1])
     if not done:
@@ -284,7 +285,7 @@ def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", model: s
 
         def work(texts):
             out = []
-            for _, buf, bounds in A.text_slices(texts, 4 * A.SLICE_BYTES):
+            for _, buf, bounds in A.text_slices(texts):
                 ids, at = encoder.encode(buf, bounds)
                 out.append(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids)))
             return pa.concat_arrays(out)
