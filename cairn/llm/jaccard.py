@@ -243,7 +243,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = saved(groups.join(blocks, "component")
                    .select(F.col("node").alias("_key"), F.col("component").alias("grp"), "blocks"), "jaccard")
     own = F.pmod(F.xxhash64("_key"), "blocks").cast("int")
-    cells = (texts.join(groups, "_key")
+    # Grouped documents grow with the input, so they are never broadcast.
+    cells = (texts.join(groups.hint("merge"), "_key")
              .mapInArrow(_packed_sets(width), "_key long, grp long, blocks int, shingles binary")
              .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "_key", "shingles"))
