@@ -248,7 +248,7 @@ def decode_ids(model: dict, ids: np.ndarray, bounds: np.ndarray):
 
 
 @lru_cache(maxsize=4)
-def _shared_model(spark: SparkSession, path: str):
+def shared_model(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(load_model(path))  # a few MB, fixed by the vocabulary
 
 
@@ -278,7 +278,7 @@ def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", model: s
     distinct segments are then merged together in rounds.  A null or empty
     text has no ids.  ``model`` is a BPE model file with byte fallback.
     """
-    tables = _shared_model(df.sparkSession, model_path(model))
+    tables = shared_model(df.sparkSession, model_path(model))
 
     def convert():
         encoder = Encoder(tables.value)
@@ -297,7 +297,7 @@ def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", model: s
 
 def decode(df: DataFrame, ids_col: str = "ids", text_col: str = "decoded", model: str | None = None) -> DataFrame:
     """Add the text that piece ids stand for; null ids give an empty text, broken UTF-8 the replacement mark."""
-    tables = _shared_model(df.sparkSession, model_path(model))
+    tables = shared_model(df.sparkSession, model_path(model))
 
     def convert():
         def work(lists):
