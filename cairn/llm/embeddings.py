@@ -12,8 +12,9 @@ from cairn.llm.frames import bound_batches, components, saved
 SAMPLE = 20_000     # vectors on which the cells are fitted
 CELL = 1000         # vectors wanted in a cell
 MOST_CELLS = 2048
-BLOCK = 1024        # vectors of a cell that one product compares with as many others
-MARGIN = 0.2        # a vector also visits cells whose centre is this much less similar than its own
+STRIP = 256         # rows of a product computed at once
+BLOCK = 4096        # vectors of a cell that one product compares with as many others
+MARGIN = 0.1        # a vector also visits cells whose centre is this much less similar than its own
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -85,17 +86,18 @@ def _compare(least: float):
         seen = np.zeros((len(ids), width), bool)
         seen[np.repeat(np.arange(len(ids)), np.asarray(visits.value_lengths())), np.asarray(visits.flatten())] = True
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        a, b = np.nonzero(x[left] @ x[right].T >= least)
-        a, b = left[a], right[b]
-        once = (a < b) if i == j else np.ones(len(a), bool)
-        # A pair is compared in the home of either vector that the other visits; it counts in the first of them.
-        here = (home[a] == cell) | (home[b] == cell)
-        other = np.where(home[a] == cell, home[b], home[a])
-        stays = np.where(home[a] == cell, a, b)
-        once &= here & ((other >= cell) | ~seen[stays, other])
-        a, b = a[once], b[once]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        root = roots(len(ids), a, b)
+        links, root = np.zeros(len(ids)), np.arange(len(ids))
+        for lo in range(0, len(left), STRIP):
+            a, b = np.nonzero(x[left[lo:lo + STRIP]] @ x[right].T >= least)
+            a, b = left[lo + a], right[b]
+            # A pair is compared in the home of either vector that the other visits; it counts in the first of them.
+            here = (home[a] == cell) | (home[b] == cell)
+            other = np.where(home[a] == cell, home[b], home[a])
+            stays = np.where(home[a] == cell, a, b)
+            once = here & ((other >= cell) | ~seen[stays, other]) & ((a < b) | (i != j))
+            a, b = a[once], b[once]
+            links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            root = roots(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, root]))
         linked = links > 0
         return pa.table({"a": ids[linked], "b": ids[root[linked]], "n": links[linked].astype(np.int64)})
 
