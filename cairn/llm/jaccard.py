@@ -12,7 +12,7 @@ from cairn.llm.frames import PACKED, bound_batches, bucket_count, components, de
 from cairn.llm.packed import bucket_of, bucket_rows, packed_batch, read_columns
 
 BITS = 44           # of a shingle hash; the bits above hold the text's number within a slice
-FLUSH = 4 << 20
+FLUSH = 1 << 20
 BLOCK_DOCS = 2048   # most documents of a group that one task compares with as many others
 ORDERS = 3          # n-gram orders tried before single shingles
 PARTS = 4           # fragments of the n-gram order in which overlaps are counted
