@@ -126,7 +126,7 @@ def write_csv(records: DataFrame, dest: str) -> None:
     """CSV with a header, '"' quoting and escaping, NULL as an empty field, in ``seq`` order."""
     (records.orderBy("seq").select(*EXPORT_COLUMNS).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"').option("nullValue", "")
-     .option("emptyValue", "").csv(dest))
+     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(dest))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import broadcast_if_small
+from cairn.session import new_run_dir
 
 PARTITION_SHIFT = 33  # monotonically_increasing_id: partition index in the upper bits
 
@@ -58,6 +59,10 @@ def numbered_within(df: DataFrame, keys, order: list[Column], out: str = "seq",
     ranged = (hot_rows.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), PARTITION_SHIFT)))
+    # Range boundaries come from a sample, so a second evaluation could cut elsewhere: both uses read one copy.
+    path = new_run_dir(spark, "numbered")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     stats = ranged.groupBy("_part", *keys).agg(F.min("_mid").alias("_start"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))

@@ -118,7 +118,7 @@ def deliver(selection: DataFrame, config: ExportConfig, as_of) -> list:
             manifest.coalesce(1).write.mode("overwrite").json(f"{dest}.manifest")
             outcomes.append((target, True, key, sinks.bytes_under(spark, dest), target, None))
         except Exception as exc:  # reported per target, as the run's result
-            outcomes.append((target, False, key, None, target, f"{type(exc).__name__}: {exc}"[:500]))
+            outcomes.append((target, False, key, None, target, f"{type(exc).__name__}: {exc}"))
     return outcomes
 
 

@@ -182,7 +182,7 @@ def health_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return long.select("metric", "value", "threshold", firing.alias("firing"))
 
 
-def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: str = "run") -> dict:
+def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: str | None = None) -> dict:
     """Ingest ``requests`` into ``out_dir``: event log, quarantine and receipts.
 
     The prepared requests are persisted once (memory, then local disk) so the
@@ -190,8 +190,13 @@ def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: st
     Each output replaces only this run's partitions, so rerunning a run with
     the same ``run_id`` stores nothing twice; a request's rows are written by
     one task, so a request is stored whole or not at all.
+    Without a ``run_id`` it is derived from the requests: ingesting the same
+    landing again stores nothing twice, and other landings add to the log.
     Returns the output paths.
     """
+    if run_id is None:
+        n, mark = requests.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("request_id", "received_at"))).first()
+        run_id = f"landing-{n}-{(mark or 0) & (2**64 - 1):016x}"
     prepared = ingest.store_inputs(ingest.prepare_requests(requests, domains)).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {"events": f"{out_dir}/events_log", "quarantine": f"{out_dir}/quarantine",
              "receipts": f"{out_dir}/receipts"}

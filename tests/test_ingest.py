@@ -199,3 +199,13 @@ def test_pipeline_redaction_equals_rule_at_any_depth(spark):
     got = {r[0]: r[1] for r in ingest.explode_rows(_prepared(spark, rows)).select("request_id", "event_data").collect()}
     for i, p in enumerate(payloads):
         assert json.loads(got[i + 1]) == json.loads(redact_text(json.dumps(p)))
+
+
+def test_landings_add_up_and_reruns_do_not(spark, tmp_path):
+    from cairn.plans.ingest_jobs import run_ingest
+
+    landings = [requests_df(spark, [request(i, {"eventType": "click"})]) for i in (1, 2)]
+    for landing in (*landings, landings[0]):
+        paths = run_ingest(landing, domains_df(spark), str(tmp_path / "log"))
+    assert spark.read.parquet(paths["events"]).count() == 2
+    assert spark.read.parquet(paths["receipts"]).count() == 2

@@ -143,3 +143,13 @@ def test_run_export_marks_only_when_every_target_succeeds(spark, tmp_path):
         run_export(ev, ExportConfig(client=None), AS_OF, str(tmp_path / "run3"))
     with pytest.raises(ValueError):
         run_export(ev, ExportConfig(client=str(tmp_path / "c"), fmt="xml"), AS_OF, str(tmp_path / "run4"))
+
+
+def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
+    from cairn.operators import export
+
+    row = {f.name: None for f in export.EXPORT_SCHEMA.fields} | {"event_type": " click "}
+    name = next(n for n in row if n in ("event_type", "eventType"))
+    records = spark.createDataFrame([tuple(row[f.name] for f in export.EXPORT_SCHEMA.fields)], export.EXPORT_SCHEMA)
+    export.write_csv(records.withColumn("seq", F.lit(1)), str(tmp_path / "csv"))
+    assert export.read_csv(spark, str(tmp_path / "csv")).first()[name] == " click "

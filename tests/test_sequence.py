@@ -22,3 +22,14 @@ def test_numbering_without_hot_keys(spark):
     df = spark.range(1_000).select((F.col("id") % 100).alias("k"), "id")
     got = numbered_within(df, ["k"], [F.col("id").desc()], partitions=4)
     assert got.filter("k = 5").orderBy("seq").select("id").first()[0] == 905
+
+
+def test_numbering_with_a_column_outside_the_order(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    (spark.range(600_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 < 2, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k"),
+        F.xxhash64("id").alias("v"), F.sha1(F.col("id").cast("string")).alias("other")).write.parquet(path))
+    df = spark.read.parquet(path)
+    got = numbered_within(df, "k", [F.col("v").asc()], partitions=8).select("k", "v", "seq")
+    want = df.select("k", "v", F.row_number().over(Window.partitionBy("k").orderBy("v")).cast("long").alias("seq"))
+    assert got.exceptAll(want).count() == 0 and got.count() == 600_000
