@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pickle
+import zlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +16,26 @@ PACKED = "bucket int, kind int, data binary"
 NO_ID = (1 << 63) - 1
 
 
+class _Squeezed:
+    """Bytes that are compressed in a pickle and plain after it is read."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self):
+        return zlib.decompress, (zlib.compress(self.data, 1),)
+
+
+class _Tables(dict):
+    def __reduce__(self):
+        return pickle.loads, (_Squeezed(pickle.dumps(dict(self), 5)),)
+
+
+def shared_tables(spark: SparkSession, tables: dict):
+    """Broadcast a model's arrays compressed: every executor keeps them on disk, at times more than once."""
+    return spark.sparkContext.broadcast(_Tables(tables))
+
+
 def schema_with(df: DataFrame, more: str) -> T.StructType:
     """The schema of ``df`` and the fields of a DDL string."""
     return T.StructType([*df.schema.fields, *T.StructType.fromDDL(more).fields])

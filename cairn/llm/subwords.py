@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import bound_batches, schema_with
+from cairn.llm.frames import bound_batches, schema_with, shared_tables
 
 NONE = np.int32(2**31 - 1)
 SPACE = "▁"
@@ -249,7 +249,7 @@ def decode_ids(model: dict, ids: np.ndarray, bounds: np.ndarray):
 
 @lru_cache(maxsize=4)
 def shared_model(spark: SparkSession, path: str):
-    return spark.sparkContext.broadcast(load_model(path))  # a few MB, fixed by the vocabulary
+    return shared_tables(spark, load_model(path))  # a few MB, fixed by the vocabulary
 
 
 def model_path(path: str | None = None) -> str:
