@@ -27,8 +27,12 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def vtype(v: Column) -> Column:
-    """Variant type name: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID, OBJECT<..>, ARRAY<..>."""
-    return F.schema_of_variant(v)
+    """Variant type name of a scalar: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, VOID; NULL for containers.
+
+    Containers never reach ``schema_of_variant``, which walks a value to its
+    full depth.
+    """
+    return F.schema_of_variant(F.when(~is_json_object(v) & ~is_json_array(v), v))
 
 
 def is_json_string(v: Column) -> Column:
@@ -36,11 +40,11 @@ def is_json_string(v: Column) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_json_array(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def is_json_integer(v: Column) -> Column:
@@ -117,6 +121,13 @@ def single_object_flags(text: Column, parsed: Column, residue: Column) -> Column
     return F.when(deep, F.coalesce(fallback, F.lit(False))).otherwise(F.coalesce(native, F.lit(False)))
 
 
+def is_single_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value, with nothing after it."""
+    parsed, residue = F.try_parse_json(text), structure_residue(text)
+    plain = parsed.isNotNull() & residue.rlike(r'^(""|true|false|null|-?[0-9][0-9.eE+-]*)$')
+    return F.coalesce(plain, F.lit(False)) | single_object_flags(text, parsed, residue)
+
+
 def is_single_object(text: Column) -> Column:
     """Convenience form of :func:`single_object_flags` for one column."""
     return single_object_flags(text, F.try_parse_json(text), structure_residue(text))

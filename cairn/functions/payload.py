@@ -8,6 +8,7 @@ untouched, and send only the remaining ones to these Arrow-batched helpers.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,20 +30,22 @@ MAX_PAYLOAD_BYTES = 10_000
 _SIZE_BOUND_FACTOR = 3
 
 
-def redact_object(obj: dict, parts=SENSITIVE_KEY_PARTS) -> dict:
-    """Redact one payload object (see :func:`needs_redaction` for the rule)."""
-    out = {}
-    for key, value in obj.items():
-        lowered = key.lower()
-        if any(part in lowered for part in parts):
-            out[key] = REDACTED
-        elif isinstance(value, dict):
-            out[key] = redact_object(value, parts)
-        elif isinstance(value, str) and len(value) > MAX_STRING_CHARS:
-            out[key] = value[:MAX_STRING_CHARS] + "..."
-        else:
-            out[key] = value
-    return out
+_SENSITIVE = re.compile("|".join(SENSITIVE_KEY_PARTS))
+
+
+def redact_object(payload: dict) -> dict:
+    """Redact a payload object in place (see :func:`needs_redaction` for the rule).
+
+    Objects still to visit wait in a list, so nesting costs no call stack.
+    """
+    waiting = [payload]
+    while waiting:
+        level = waiting.pop()
+        level.update((key, REDACTED) for key in level if _SENSITIVE.search(key.lower()))
+        long = {k: v[:MAX_STRING_CHARS] + "..." for k, v in level.items() if isinstance(v, str) and len(v) > MAX_STRING_CHARS}
+        level.update(long)
+        waiting += [v for v in level.values() if isinstance(v, dict)]
+    return payload
 
 
 def redact_text(text):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.functions.jsonv import is_single_value
 from cairn.functions.timefmt import as_timestamp, iso_utc
 from cairn.operators.joins import broadcast_if_small
 from cairn.schemas import EXPORT_COLUMNS
@@ -92,8 +93,13 @@ def export_key(as_of, fmt: str) -> str:
 
 
 def _record_texts(records: DataFrame) -> DataFrame:
-    """``seq`` and each record as JSON text, the stored document embedded as a JSON value."""
-    cols = [F.try_parse_json(F.col(c)).alias(c) if c == "raw_event_data" else F.col(c) for c in EXPORT_COLUMNS]
+    """``seq`` and each record as JSON text, the stored document embedded as a JSON value.
+
+    A stored text that is not exactly one JSON value is kept as a JSON string.
+    """
+    raw = F.col("raw_event_data")
+    document = F.when(is_single_value(raw), F.try_parse_json(raw)).otherwise(raw.cast("variant"))
+    cols = [document.alias(c) if c == "raw_event_data" else F.col(c) for c in EXPORT_COLUMNS]
     return records.select("seq", F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("text"))
 
 
@@ -178,12 +184,15 @@ def write_by_tenant(ordered: DataFrame, dest: str) -> None:
     """One folder per tenant, rows in ``seq`` order.
 
     Range partitioning on (client_id, created_at, id) splits a large tenant
-    over several tasks and files; file names follow the range order.
+    over several tasks and files; file names follow the range order.  Folders
+    are named ``tenant=id-<client_id>``, or ``tenant=none`` for rows without
+    one; ``client_id`` itself stays in the data, so an empty id is kept.
     """
+    folder = F.coalesce(F.concat(F.lit("id-"), F.col("client_id")), F.lit("none"))
     n = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (ordered.repartitionByRange(n, F.col("client_id").asc_nulls_first(), *_arrival_order())
-     .sortWithinPartitions(F.col("client_id").asc_nulls_first(), *_arrival_order())
-     .write.mode("overwrite").partitionBy("client_id").parquet(dest))
+     .withColumn("tenant", folder).sortWithinPartitions("tenant", *_arrival_order())
+     .write.mode("overwrite").partitionBy("tenant").parquet(dest))
 
 
 SELECT_PENDING_SQL = """

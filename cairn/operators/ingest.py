@@ -89,6 +89,12 @@ def _child_fields(ch: Column):
     return strip_ws(jsonv.string_field(ch, "eventType")), own_time
 
 
+def _child_time(ch: Column) -> Column:
+    """A child's own time if it has one, else the envelope's; a time that is not text stays unreadable (NULL)."""
+    own = jsonv.is_present(jsonv.field(ch, "timestamp"))
+    return F.when(F.coalesce(own, F.lit(False)), _child_fields(ch)[1]).otherwise(F.col("event_time_text"))
+
+
 def _embedded_children(df_red: Column) -> Column:
     """Children as the wrapper document embeds them: stripped type, own time, redacted payload."""
     return F.transform(F.col("_events"), lambda ch, i: F.struct(
@@ -116,10 +122,10 @@ def _wrapper_document() -> Column:
 
 def _child_document(ch: Column, i: Column) -> Column:
     c = F.col
-    ctype, own_time = _child_fields(ch)
+    ctype = _child_fields(ch)[0]
     doc = F.struct(
         ctype.alias("eventType"), c("session_id").alias("sessionId"), c("visitor_id").alias("visitorId"),
-        c("site_id").alias("siteId"), F.coalesce(own_time, c("event_time_text")).alias("timestamp"),
+        c("site_id").alias("siteId"), _child_time(ch).alias("timestamp"),
         c("url").alias("url"), c("path").alias("path"),
         F.try_parse_json(F.element_at(c("_red"), i + 3)).alias("eventData"),
         *[F.lit(None).cast("string").alias(k) for k in UNDECLARED_CHILD_KEYS],
@@ -139,7 +145,7 @@ def explode_rows(prepared: DataFrame) -> DataFrame:
         F.element_at(c("_red"), 1).alias("d"), _wrapper_document().alias("raw"))
     children = F.transform(c("_events"), lambda ch, i: F.struct(
         _child_fields(ch)[0].alias("t"),
-        F.coalesce(_child_fields(ch)[1], c("event_time_text")).alias("tt"),
+        _child_time(ch).alias("tt"),
         F.element_at(c("_red"), i + 3).alias("d"),
         _child_document(ch, i).alias("raw")))
     rows = F.when(c("_is_batch"), F.concat(F.array(wrapper), children)).otherwise(F.array(wrapper))

@@ -159,7 +159,7 @@ def health_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     n_rows = F.when(F.col("_is_batch"), F.size("_events") + 1).otherwise(F.lit(1))
     req = p.agg(
         F.count(F.lit(1)).alias("_requests"),
-        F.count_if(F.col("reject_reason") == "not_storable").alias("_unstorable"),
+        F.count_if(F.col("is_object") & F.col("storable_reason").isNotNull()).alias("_unstorable"),
         F.count_if(ok).alias("_stored"),
         F.count_if(ok & is_sentinel(F.col("client_id"))).alias("_sentinel"),
         F.avg(F.when(ok, n_rows)).alias("avg_batch_size"))

@@ -87,7 +87,10 @@ def step(batch: DataFrame, batch_id: int, out_dir: str, final: bool = False) ->
     decisions = decided.unionByName(others)
     sinks.write_by_run(decisions, decisions_path, f"batch-{batch_id:010d}")
 
-    written = spark.read.parquet(f"{decisions_path}/ingest_run=batch-{batch_id:010d}")
+    # A batch that decides nothing writes no partition.
+    own_path = f"{decisions_path}/ingest_run=batch-{batch_id:010d}"
+    written = (spark.read.schema(throttle.DECISION_SCHEMA).parquet(own_path) if sinks.path_exists(spark, own_path)
+               else spark.createDataFrame([], throttle.DECISION_SCHEMA))
     admitted_now = (written.join(due.select("request_id"), "request_id", "left_semi")
                     .filter(F.col("decision") == "admitted")
                     .select("request_id", "ip", "ts", "rule", "limit_per_minute"))
