@@ -36,7 +36,7 @@ def vtype(v: Column) -> Column:
 
 
 def is_json_string(v: Column) -> Column:
-    return F.coalesce(vtype(v) == "STRING", F.lit(False))
+    return F.coalesce(F.to_json(v).startswith('"'), F.lit(False))
 
 
 def is_json_object(v: Column) -> Column:
