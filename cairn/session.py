@@ -56,6 +56,8 @@ def build_session(master: str = "local[*]", app_name: str = "cairn", shuffle_par
     """Create (or reuse) a session with the library's settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = {**DEFAULT_CONF, **REQUIRED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    # Variant functions recurse over a value; payloads may nest about 1,000 levels.
+    conf.update({f"spark.{side}.extraJavaOptions": "-Xss16m" for side in ("driver", "executor")})
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
