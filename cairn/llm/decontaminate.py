@@ -131,7 +131,7 @@ def leaks_in(index: dict, words: np.ndarray, ptr: np.ndarray) -> dict[int, dict[
         text = min(max(text, 0), len(ptr) - 2)
         lo, hi = max(int(ptr[text]), begin - 2 * allowed), min(int(ptr[text + 1]), begin + size + 2 * allowed)
         # A place a few words on lies in the region just searched.
-        if hi <= lo or seen.get((text, item), -1) >= begin:
+        if hi <= lo or seen.get((text, item), -np.inf) >= begin:
             continue
         seen[text, item] = begin + allowed
         # Every edit explains at most one of the item's words that the region lacks.

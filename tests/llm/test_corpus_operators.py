@@ -73,6 +73,23 @@ def test_leaks_found_after_edits(spark):
     assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in found.collect()} == {1: [(0, 0)], 2: [(2, 2)], 3: [], 4: [], 5: []}
 
 
+def leaks_of(items, texts):
+    """Leaks of each text, all read as one batch."""
+    index, out = decontaminate.build_index([*enumerate(items)], 0.8, 0.95), []
+    for _, buf, bounds in arrays.text_slices(pa.array(texts, pa.string())):
+        start, end, ptr = arrays.word_spans(buf, bounds, decontaminate.WORD)
+        found = decontaminate.leaks_in(index, arrays.span_hashes(buf, start, end), ptr)
+        out += [found.get(i, {}) for i in range(len(bounds) - 1)]
+    return out
+
+
+def test_leak_at_the_start_of_a_batch_that_lacks_the_first_words():
+    item = invented(1, 40, seed=3)[0]
+    for missing in (1, 2, 5):
+        cut = " ".join([*item.split()[missing:], "and more"])
+        assert [{n: e for n, (e, _, _) in found.items()} for found in leaks_of([item], [cut, cut])] == [{0: missing}] * 2
+
+
 def test_archives_round_trip(spark):
     from cairn.session import new_run_dir
 
