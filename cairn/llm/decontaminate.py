@@ -15,7 +15,8 @@ from cairn.llm.frames import bound_batches, schema_with
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 ITEM_BYTES = 4 << 20   # of benchmark text that one pass over the documents looks for
-# (words a walk reads, distance between windows in documents); an item takes the first that fits with room to slide.
+# (words a walk reads, distance between windows in documents); an item takes the first that leaves room to slide
+# beside twice the allowed edits, so that windows with few edits exist in every copy.
 WALKS = [(12, 4), (8, 2), (4, 1), (2, 1), (1, 1)]
 FILTER_BITS = 20
 SAMPLED = 6            # symbols of a walk that make its key
@@ -86,8 +87,9 @@ def build_index(items: list[tuple[int, str]], similarity: float, recall: float)
             if ptr[i + 1] > ptr[i]:
                 words.append(h[ptr[i]:ptr[i + 1]])
                 ids.append(items[row + i][0])
+    allowed = [int(len(w) * (1 - similarity) + 1e-9) for w in words]
     for n, item in enumerate(words):
-        reach, stride = next(w for w in WALKS if len(item) >= w[0] + w[1] - 1)
+        reach, stride = next((w for w in WALKS if len(item) - 2 * allowed[n] >= w[0] + w[1] - 1), WALKS[-1])
         kinds.setdefault((reach, stride), []).append(n)
     walks = []
     for (reach, stride), own in kinds.items():
@@ -104,7 +106,7 @@ def build_index(items: list[tuple[int, str]], similarity: float, recall: float)
             present[(keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
             walks.append((reach, stride, turn, keys[order], item_of[order], offset[order], present))
     return {"words": words, "ids": ids, "walks": walks, "sets": [set(w.tolist()) for w in words],
-            "allowed": [int(len(w) * (1 - similarity) + 1e-9) for w in words]}
+            "allowed": allowed}
 
 
 def leaks_in(index: dict, words: np.ndarray, ptr: np.ndarray) -> dict[int, dict[int, tuple[int, int, int]]]:

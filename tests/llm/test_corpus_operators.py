@@ -90,6 +90,21 @@ def test_leak_at_the_start_of_a_batch_that_lacks_the_first_words():
         assert [{n: e for n, (e, _, _) in found.items()} for found in leaks_of([item], [cut, cut])] == [{0: missing}] * 2
 
 
+@pytest.mark.parametrize("size", [5, 10, 15, 16, 17, 18, 20, 23, 25, 40])
+def test_recall_of_leaks_with_all_allowed_edits(size):
+    rng = random.Random(size)
+    word = lambda: f"w{rng.randrange(100_000)}"
+    items = [[word() for _ in range(size)] for _ in range(200)]
+    for edit in ("change", "drop"):
+        texts = []
+        for item in items:
+            at = set(rng.sample(range(size), size // 5))
+            copy = [word() if i in at else w for i, w in enumerate(item) if edit == "change" or i not in at]
+            texts.append(" ".join([word() for _ in range(rng.randrange(3, 20))] + copy + [word() for _ in range(9)]))
+        found = leaks_of([" ".join(item) for item in items], texts)
+        assert sum(i in f for i, f in enumerate(found)) >= 0.95 * len(items)
+
+
 def test_archives_round_trip(spark):
     from cairn.session import new_run_dir
 
