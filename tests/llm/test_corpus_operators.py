@@ -148,3 +148,11 @@ def test_models_on_empty_and_held_out_rows(spark):
     assert {r.lang_pred for r in language.label(docs, None).collect()} == {"und"}
     scored = lm.score_documents(docs, docs["doc_id"] < 80).collect()
     assert len(scored) == 81 and {r.n_tokens for r in scored if r.doc_id == 100} == {1}
+
+
+def test_scores_learn_from_texts_that_few_documents_have(spark):
+    common = invented(50, 6, seed=2)
+    docs = [(i, common[i % 50]) for i in range(8000)] + [(8000 + i, "red fish under blue water " * 60) for i in range(4)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    rare = lm.score_documents(docs, docs["doc_id"] >= 0).where("doc_id >= 8000").collect()
+    assert len(rare) == 4 and all((r.score - r.base_score) / r.n_tokens > 0.3 for r in rare)
