@@ -25,8 +25,8 @@ BUCKETS = 10_000
 SEED = 2024
 MIN_WORDS = 20
 DRAW_PERCENT = 10
-DIGIT_BITS = 10
-ROWS_PER_PART = 1 << 22  # partitions x 2**DIGIT_BITS counts reach the driver each pass: 20 MB for 10**10 documents
+DIGIT_BITS = 11
+ROWS_PER_PART = 1 << 22  # partitions x 2**DIGIT_BITS counts reach the driver each pass: 80 MB for 10**10 documents
 SMALL_PART = 20_000
 LONG_WORD = 64
 
@@ -194,8 +194,8 @@ def radix_ranked(rows: DataFrame, keys: list[str], out: str = "rank") -> DataFra
     for digit in digits or [F.lit(0)]:
         placed = rows.withColumn("_digit", digit).withColumn("_part", part)
         counts = np.zeros((1 << DIGIT_BITS, parts), np.int64)
-        for d, p, n in placed.groupBy("_digit", "_part").count().collect():
-            counts[d, p] = n
+        found = placed.groupBy("_digit", "_part").count().toArrow()
+        counts[found["_digit"].to_numpy(), found["_part"].to_numpy()] = found["count"].to_numpy()
         offsets = spark.sparkContext.broadcast((np.cumsum(counts.ravel()) - counts.ravel()).reshape(counts.shape))
         moved = placed.repartitionById(parts, F.col("_part")).sortWithinPartitions("_part", "_pos").mapInArrow(_placed(offsets), rows.schema)
         rows = saved(moved, "radix")
