@@ -3,10 +3,11 @@
 The limiter keeps, per client IP, the times of its admitted limited requests;
 a request is denied when at least ``limit`` of them fall in the last 60
 seconds.  Each decision depends on earlier decisions, so the replay is a
-sequential scan per IP: limited requests are hash-partitioned by IP, sorted
-within partitions by (ip, ts, request_id), and scanned by ``mapInPandas``
-with a bounded state (at most ``limit`` admitted times per IP).  Unlimited
-and exempt requests never reach Python.
+sequential scan.  A pause of more than 60 seconds clears an IP's history, so
+its requests are cut into runs there, and a busy IP's runs are scanned by
+different tasks: sorted by (ip, run, ts, request_id), by ``mapInPandas``, with
+a bounded state (at most ``limit`` admitted times).  Unlimited and exempt
+requests never reach Python.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.operators.sequence import runs_by_gap
+
 # Rate-limit rules: path prefix and requests per minute; the first match wins.
 RULES = (("/api/v1/admin/", 30), ("/api/v1/config/", 60), ("/pixel/", 100))
 EXEMPT_PATHS = ("/health",)
@@ -60,73 +63,51 @@ def assign_rate_limits(access_log: DataFrame, rules=RULES) -> DataFrame:
     return with_rules(access_log, rules).select("request_id", "rule", "limit_per_minute", "exempt")
 
 
-def replay_partition(batches, window_micros: int = WINDOW_MICROS):
-    """Scan limited requests sorted by (ip, ts, request_id), carrying each IP's admitted times.
+def decide(admitted: deque, t: int, limit: int, window_micros: int = WINDOW_MICROS):
+    """(decision, retry_after) of a request at ``t``, given the admitted times up to then; adds it if admitted."""
+    while admitted and admitted[0] < t - window_micros:
+        admitted.popleft()
+    if len(admitted) >= limit:
+        return "denied", (window_micros - (t - admitted[0])) // 1_000_000 + 1
+    admitted.append(t)
+    return "admitted", None
+
 
-    Rows flagged ``seeded`` are admitted times decided earlier: they enter the
-    history and are not emitted.  Rows flagged ``probe`` are decided against
-    the history but never enter it (requests that arrived too late to be
-    replayed in order).
-    """
-    current_ip = None
-    admitted = deque()
+def replay_partition(batches):
+    """Scan limited requests sorted by (ip, run, ts, request_id), carrying the admitted times of each run."""
+    current, admitted = None, deque()
     for pdf in batches:
         if pdf.empty:
             continue
         ts_us = pdf["ts"].values.astype("datetime64[us]").astype("int64")
-        ips = pdf["ip"].to_numpy()
-        limits = pdf["limit_per_minute"].to_numpy()
-        seeded = pdf["seeded"].to_numpy() if "seeded" in pdf.columns else None
-        probe = pdf["probe"].to_numpy() if "probe" in pdf.columns else None
         decisions = []
-        retries = []
-        for i, (ip, t, limit) in enumerate(zip(ips, ts_us, limits)):
-            if ip != current_ip:
-                current_ip = ip
-                admitted = deque()
-            horizon = t - window_micros
-            while admitted and admitted[0] < horizon:
-                admitted.popleft()
-            if seeded is not None and seeded[i]:
-                admitted.append(t)
-                decisions.append(None)
-                retries.append(None)
-            elif probe is not None and probe[i]:
-                counted = [a for a in admitted if horizon <= a <= t]
-                if len(counted) >= limit:
-                    decisions.append("denied")
-                    retries.append((window_micros - (t - counted[0])) // 1_000_000 + 1)
-                else:
-                    decisions.append("admitted")
-                    retries.append(None)
-            elif len(admitted) >= limit:
-                decisions.append("denied")
-                retries.append((window_micros - (t - admitted[0])) // 1_000_000 + 1)
-            else:
-                decisions.append("admitted")
-                retries.append(None)
-                admitted.append(t)
+        for ip, run, t, limit in zip(pdf["ip"], pdf["run"], ts_us.tolist(), pdf["limit_per_minute"]):
+            if (ip, run) != current:
+                current, admitted = (ip, run), deque()
+            decisions.append(decide(admitted, t, limit))
         out = pdf[["request_id", "ip", "ts", "rule", "limit_per_minute"]].copy()
-        out["decision"] = decisions
-        out["retry_after"] = pd.array(retries, dtype="Int32")
-        if seeded is not None:
-            out = out[~seeded.astype(bool)]
+        out["decision"] = [d for d, _ in decisions]
+        out["retry_after"] = pd.array([r for _, r in decisions], dtype="Int32")
         yield out
 
 
+def unlimited_decisions(ruled: DataFrame) -> DataFrame:
+    """Decisions of the requests that no rule limits."""
+    return ruled.filter(F.col("rule").isNull()).select(
+        "request_id", "ip", "ts", "rule", "limit_per_minute",
+        F.when(F.col("exempt"), F.lit("exempt")).otherwise(F.lit("unlimited")).alias("decision"),
+        F.lit(None).cast("int").alias("retry_after"))
+
+
 def rate_limit_decisions_full(access_log: DataFrame, rules=RULES, partitions: int | None = None) -> DataFrame:
     """Decision for every request, with its rule (see module docstring)."""
     ruled = with_rules(access_log, rules)
-    limited = ruled.filter(F.col("rule").isNotNull())
+    limited = ruled.filter(F.col("rule").isNotNull()).select("request_id", "ip", "ts", "rule", "limit_per_minute")
     n = partitions or int(access_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replayed = (limited.select("request_id", "ip", "ts", "rule", "limit_per_minute")
-                .repartition(n, "ip").sortWithinPartitions("ip", "ts", "request_id")
+    replayed = (runs_by_gap(limited, ["ip"], "ts", WINDOW_MICROS, out="run")
+                .repartition(n, "ip", "run").sortWithinPartitions("ip", "run", "ts", "request_id")
                 .mapInPandas(replay_partition, DECISION_SCHEMA))
-    others = ruled.filter(F.col("rule").isNull()).select(
-        "request_id", "ip", "ts", "rule", "limit_per_minute",
-        F.when(F.col("exempt"), F.lit("exempt")).otherwise(F.lit("unlimited")).alias("decision"),
-        F.lit(None).cast("int").alias("retry_after"))
-    return replayed.unionByName(others)
+    return replayed.unionByName(unlimited_decisions(ruled))
 
 
 def rate_limit_decisions(access_log: DataFrame, rules=RULES) -> DataFrame:

@@ -41,4 +41,4 @@ def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rate_limit(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     run_dir = session.new_run_dir(spark, "stream-rate-limit")
     source = jobs.read_stream(spark, table_path(data_dir, "access_log"), "access_log", max_files_per_trigger)
-    return ratelimit.run_to_end(source, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    return ratelimit.run_to_end(source, f"{run_dir}/decisions", f"{run_dir}/checkpoint")

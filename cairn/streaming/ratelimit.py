@@ -1,126 +1,142 @@
 """The sliding-minute rate limiter over the access log as a stream.
 
-Each micro-batch (``foreachBatch``) joins the new limited requests to the
-limiter's state, a small table versioned by batch id: the requests still
-buffered and, per IP, the admitted times of the last minute.  The watermark
-is the largest ``ts`` seen minus ``LATENESS``.  Buffered requests behind the
-watermark are decided in ``(ts, request_id)`` order per IP by the same replay
-as the batch job, seeded with the kept history, so a request at most
-``LATENESS`` behind the stream gets exactly the decision of a replay over the
-whole table.  A request already behind the watermark on arrival is decided
-against the history and not added to it.
-
-The state holds only requests within ``LATENESS`` of the stream and history
-within a minute of the watermark; an IP with neither drops out of it at the
-next batch.  Decisions and state are written under the batch id, so a
-replayed batch recomputes and overwrites the same output.
+Spark keeps one state per client IP: requests that an earlier one may still
+precede, and the admitted times of the last minute.  The watermark is the
+largest ``ts`` of earlier micro-batches, unlimited requests included, minus
+``LATENESS``.  Once it passes a request, every request before that one is
+known, and it is decided in ``(ts, request_id)`` order, so requests that are
+not late get the decisions of a replay over the whole table.  Late requests
+are decided at once and never enter the history.  An event-time timer per IP
+decides what the watermark has passed while the IP sends nothing, and removes
+the IP's state a minute after its last admission.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
 from cairn.operators import throttle
-from cairn.sources import sinks
-
-LATENESS_US = 10 * 60 * 1_000_000
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("ip", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("rule", T.StringType()),
-    T.StructField("limit_per_minute", T.IntegerType()), T.StructField("kind", T.StringType()),
-])
-META_SCHEMA = "max_ts timestamp"
-
-
-def _state_paths(state_dir: str, batch_id: int):
-    return f"{state_dir}/v={batch_id:010d}/rows", f"{state_dir}/v={batch_id:010d}/meta"
-
-
-def _latest_state(spark: SparkSession, state_dir: str, before: int):
-    """State rows and the largest ts seen, as of the last batch before ``before``."""
-    versions = []
-    if sinks.path_exists(spark, state_dir):
-        versions = sorted(int(p.rsplit("=", 1)[1]) for p in sinks.list_dirs(spark, state_dir) if "v=" in p)
-    versions = [v for v in versions if v < before and sinks.path_exists(spark, _state_paths(state_dir, v)[1] + "/_SUCCESS")]
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA), None
-    rows_path, meta_path = _state_paths(state_dir, versions[-1])
-    return spark.read.schema(STATE_SCHEMA).parquet(rows_path), spark.read.schema(META_SCHEMA).parquet(meta_path).first()[0]
-
-
-def step(batch: DataFrame, batch_id: int, out_dir: str, final: bool = False) -> None:
-    """Advance the limiter by one micro-batch of access-log rows (or settle all, when ``final``)."""
-    spark = batch.sparkSession
-    state_dir = f"{out_dir}/state"
-    state, max_ts = _latest_state(spark, state_dir, batch_id)
-    ruled = throttle.with_rules(batch)
-    others = ruled.filter(F.col("rule").isNull()).select(
-        "request_id", "ip", "ts", "rule", "limit_per_minute",
-        F.when(F.col("exempt"), F.lit("exempt")).otherwise(F.lit("unlimited")).alias("decision"),
-        F.lit(None).cast("int").alias("retry_after"))
-    limited = ruled.filter(F.col("rule").isNotNull()).select("request_id", "ip", "ts", "rule", "limit_per_minute")
-
-    batch_max = limited.agg(F.max("ts")).first()[0]
-    new_max = max([t for t in (max_ts, batch_max) if t is not None], default=None)
-    to_us = F.unix_micros
-    old_mark = F.lit(None).cast("long") if max_ts is None else F.lit(int(max_ts.timestamp() * 1_000_000) - LATENESS_US)
-    if final or new_max is None:
-        new_mark = F.lit(2**62)
-    else:
-        new_mark = F.lit(int(new_max.timestamp() * 1_000_000) - LATENESS_US)
-
-    late = F.coalesce(to_us("ts") < old_mark, F.lit(False))
-    pending = state.filter(F.col("kind") == "pending").drop("kind").unionByName(limited.filter(~late))
-    due = pending.filter(to_us("ts") < new_mark)
-    keep = pending.filter(to_us("ts") >= new_mark)
-    seeds = state.filter(F.col("kind") == "history").drop("kind")
-    replay_input = (due.withColumn("seeded", F.lit(False)).withColumn("probe", F.lit(False))
-                    .unionByName(limited.filter(late).withColumn("seeded", F.lit(False)).withColumn("probe", F.lit(True)))
-                    .unionByName(seeds.withColumn("seeded", F.lit(True)).withColumn("probe", F.lit(False))))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    decided = (replay_input.repartition(n, "ip").sortWithinPartitions("ip", "ts", "request_id")
-               .mapInPandas(throttle.replay_partition, throttle.DECISION_SCHEMA))
-    decisions_path = f"{out_dir}/decisions"
-    decisions = decided.unionByName(others)
-    sinks.write_by_run(decisions, decisions_path, f"batch-{batch_id:010d}")
-
-    # A batch that decides nothing writes no partition.
-    own_path = f"{decisions_path}/ingest_run=batch-{batch_id:010d}"
-    written = (spark.read.schema(throttle.DECISION_SCHEMA).parquet(own_path) if sinks.path_exists(spark, own_path)
-               else spark.createDataFrame([], throttle.DECISION_SCHEMA))
-    admitted_now = (written.join(due.select("request_id"), "request_id", "left_semi")
-                    .filter(F.col("decision") == "admitted")
-                    .select("request_id", "ip", "ts", "rule", "limit_per_minute"))
-    history = (seeds.unionByName(admitted_now)
-               .filter(to_us("ts") >= new_mark - int(throttle.WINDOW_MICROS)))
-    rows_path, meta_path = _state_paths(state_dir, batch_id)
-    (keep.withColumn("kind", F.lit("pending")).unionByName(history.withColumn("kind", F.lit("history")))
-     .write.mode("overwrite").parquet(rows_path))
-    spark.createDataFrame([(new_max,)], META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(meta_path)
-
-
-def stream_rate_limit(access_log: DataFrame, out_dir: str, checkpoint: str, **trigger):
-    """Run the streaming limiter into ``out_dir`` (``decisions`` and ``state``)."""
+
+LATENESS = "10 minutes"
+STATE_NAME = "limiter"
+STATE_SCHEMA = "waiting binary, admitted binary, timer long"
+DECIDED = "request_id long, ip string, us long, limit_per_minute int, decision string, retry_after int"
+FIELDS = ["us", "request_id", "limit_per_minute"]
+
+
+def settle_due(ip: str, waiting: np.ndarray, admitted: np.ndarray, late: np.ndarray, mark: int):
+    """Decide the late requests and those before ``mark`` (microseconds).
+
+    Returns the decisions, the requests still waiting and the admitted times
+    that can still count.
+    """
+    due = waiting[waiting[:, 0] < mark]
+    due = due[np.lexsort((due[:, 1], due[:, 0]))]
+    known, history, rows = admitted.tolist(), deque(admitted.tolist()), []
+    for us, request_id, limit in late.tolist():
+        near = deque(t for t in known if us - throttle.WINDOW_MICROS <= t <= us)
+        rows.append((request_id, ip, us, limit, *throttle.decide(near, us, limit)))
+    for us, request_id, limit in due.tolist():
+        rows.append((request_id, ip, us, limit, *throttle.decide(history, us, limit)))
+    decided = pd.DataFrame(rows, columns=["request_id", "ip", "us", "limit_per_minute", "decision", "retry_after"])
+    decided["retry_after"] = decided["retry_after"].astype("Int32")
+    left = np.array(history, np.int64)
+    return decided, waiting[waiting[:, 0] >= mark], left[left >= mark - throttle.WINDOW_MICROS]
+
+
+class Limiter(StatefulProcessor):
+    """Per-IP limiter state and its timer."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        new = np.concatenate([batch[FIELDS].to_numpy(np.int64) for batch in rows])
+        yield self._advance(key[0], new, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield self._advance(key[0], np.empty((0, 3), np.int64), timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+
+    def _advance(self, ip, new, watermark_ms, fired=None):
+        waiting, admitted, timer = unpacked(*self.state.get()) if self.state.exists() else unpacked(b"", b"", None)
+        mark = watermark_ms * 1000
+        late = new[:, 0] < mark
+        decided, waiting, admitted = settle_due(ip, np.concatenate([waiting, new[~late]]), admitted, new[late], mark)
+        if len(waiting):
+            wake = int(waiting[:, 0].min()) // 1000 + 1
+        elif len(admitted):
+            wake = (int(admitted.max()) + throttle.WINDOW_MICROS) // 1000 + 1
+        else:
+            wake = None
+        if timer is not None and timer not in (wake, fired):
+            self.handle.deleteTimer(timer)
+        if wake is None:
+            self.state.clear()
+        else:
+            if wake != timer or wake == fired:
+                self.handle.registerTimer(wake)
+            self.state.update((waiting.tobytes(), admitted.tobytes(), wake))
+        return decided
+
+    def close(self) -> None:
+        pass
+
+
+def unpacked(waiting, admitted, timer):
+    return np.frombuffer(waiting, np.int64).reshape(-1, 3), np.frombuffer(admitted, np.int64), timer
+
+
+def _shaped(decided: DataFrame) -> DataFrame:
+    return decided.select("request_id", "ip", F.timestamp_micros("us").alias("ts"), "limit_per_minute", "decision", "retry_after")
+
+
+def streamed_decisions(access_log: DataFrame, rules=throttle.RULES) -> DataFrame:
+    """Streaming decisions for an access log read as a stream.
+
+    Unlimited and exempt requests need no state and pass at once.
+    """
+    others = throttle.unlimited_decisions(throttle.with_rules(access_log, rules)).drop("rule")
+    # The condition also reads ts: Spark would move a filter on the path below the watermark, which must see every request.
+    limited = F.when(F.col("ts").isNotNull(), F.col("rule")).isNotNull()
+    decided = (throttle.with_rules(access_log.withWatermark("ts", LATENESS), rules).where(limited)
+               .select("request_id", "ip", "limit_per_minute", F.unix_micros("ts").alias("us"))
+               .groupBy("ip").transformWithStateInPandas(Limiter(), DECIDED, "Append", "EventTime"))
+    return _shaped(decided).unionByName(others)
+
+
+def stream_rate_limit(access_log: DataFrame, out_path: str, checkpoint: str, **trigger):
+    """Run the streaming limiter; decisions are appended to ``out_path`` exactly once."""
     from cairn.streaming.jobs import _run
 
-    writer = (access_log.writeStream.foreachBatch(lambda b, i: step(b, i, out_dir))
+    writer = (streamed_decisions(access_log).writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint))
     return _run(writer, **trigger)
 
 
-def settle(spark: SparkSession, out_dir: str) -> None:
-    """Decide every request still buffered (end of a bounded run)."""
-    empty = spark.createDataFrame([], "request_id bigint, ts timestamp, ip string, path string")
-    step(empty, 2**40, out_dir, final=True)
+def waiting_decisions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Decisions for the requests that still wait in the state of a stopped stream, as if no others came.
+
+    The state is only read: a restarted stream decides them itself.
+    """
+    def run(batches):
+        for batch in batches:
+            for ip, waiting, admitted in zip(batch["ip"], batch["waiting"], batch["admitted"]):
+                waiting, admitted, _ = unpacked(waiting, admitted, None)
+                yield settle_due(ip, waiting, admitted, waiting[:0], 1 << 62)[0]
+
+    state = spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
+    return _shaped(state.select("key.ip", "value.waiting", "value.admitted").mapInPandas(run, DECIDED))
 
 
-def run_to_end(access_log_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """A bounded run: stream what has landed, settle what is still buffered, return all decisions."""
+def run_to_end(access_log_stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """A bounded run: stream what has landed and return all decisions, those of waiting requests included."""
     spark = access_log_stream.sparkSession
-    stream_rate_limit(access_log_stream, out_dir, checkpoint)
-    settle(spark, out_dir)
-    return (spark.read.parquet(f"{out_dir}/decisions")
-            .select("request_id", "ip", "ts", "limit_per_minute", "decision", "retry_after"))
+    stream_rate_limit(access_log_stream, out_path, checkpoint)
+    return spark.read.parquet(out_path).unionByName(waiting_decisions(spark, checkpoint))

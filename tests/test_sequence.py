@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cairn.operators.sequence import numbered_within
+from cairn.operators.sequence import numbered_within, runs_by_gap
 
 
 def test_numbering_with_hot_and_null_keys(spark):
@@ -33,3 +33,21 @@ def test_numbering_with_a_column_outside_the_order(spark, tmp_path):
     got = numbered_within(df, "k", [F.col("v").asc()], partitions=8).select("k", "v", "seq")
     want = df.select("k", "v", F.row_number().over(Window.partitionBy("k").orderBy("v")).cast("long").alias("seq"))
     assert got.exceptAll(want).count() == 0 and got.count() == 600_000
+
+
+def test_runs_by_gap_with_a_hot_key(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 3 < 2, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 40).cast("string")).alias("k"),
+        F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(40_000)) * 1_000_000).alias("ts"), "id")
+    gap = 3_000_000
+    seen = {}
+    want = {}
+    for k, ts, i in sorted(((r.k, r.ts, r.id) for r in rows.collect()), key=lambda r: (r[0] or "", r[1])):
+        last, run = seen.get(k, (None, 1))
+        run += last is not None and (ts - last).total_seconds() * 1e6 > gap
+        seen[k] = ts, run
+        want[i] = run
+    for partitions in (1, 8):
+        got = runs_by_gap(rows, ["k"], "ts", gap, partitions=partitions)
+        assert {r["id"]: r["run"] for r in got.collect()} == want
+    assert max(want.values()) > 500
