@@ -76,6 +76,7 @@ STORE_INPUT_COLUMNS = [
     "request_id", "received_at", "host", "origin", "content_type", "content_length", "x_forwarded_for",
     "x_real_ip", "peer_ip", "user_agent", "body", "event_type", "session_id", "visitor_id", "site_id",
     "event_time_text", "url", "path", "client_id", "ip_address", "reject_reason", "_is_batch", "_events", "_red",
+    "_new_events", "_new_receipts",
 ]
 
 

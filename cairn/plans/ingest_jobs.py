@@ -12,11 +12,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn import session
+from cairn import schemas, session
 from cairn.operators import decode, enrich, ingest, validate
 from cairn.operators.enrich import is_sentinel
+from cairn.operators.joins import broadcast_if_small
 from cairn.sources import sinks
-from cairn.sources.tables import load_requests, read_table, scan_events
+from cairn.sources.tables import distinct_requests, load_requests, read_table, scan_events
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +183,31 @@ def health_alerts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return long.select("metric", "value", "threshold", firing.alias("firing"))
 
 
+OUTPUTS = {"events": "events_log", "quarantine": "quarantine", "receipts": "receipts"}
+
+
+def _known_requests(spark: SparkSession, paths: dict, days: list, run_id: str) -> DataFrame | None:
+    """Requests that other runs have ingested on ``days``: ``stored`` in the log or the quarantine, ``answered`` by a receipt.
+
+    Both are looked up, not derived from one another, so a run that failed
+    between its outputs is completed and not repeated.  Only the ids are
+    read, and only of the days the landing touches.
+    """
+    found = []
+    for name, path in paths.items():
+        if sinks.path_exists(spark, path):
+            rows = spark.read.schema(f"request_id long, {'pos int, ' if name == 'events' else ''}created_date date, ingest_run string").parquet(path)
+            rows = rows.where(F.col("created_date").isin(days) & (F.col("ingest_run") != run_id))
+            rows = rows.where("pos = 0") if name == "events" else rows
+            found.append(rows.select("request_id", F.lit(name != "receipts").alias("stored"), F.lit(name == "receipts").alias("answered")))
+    if not found:
+        return None
+    known = found[0]
+    for more in found[1:]:
+        known = known.union(more)
+    return known.groupBy("request_id").agg(F.max("stored").alias("stored"), F.max("answered").alias("answered"))
+
+
 def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: str | None = None) -> dict:
     """Ingest ``requests`` into ``out_dir``: event log, quarantine and receipts.
 
@@ -190,34 +216,61 @@ def run_ingest(requests: DataFrame, domains: DataFrame, out_dir: str, run_id: st
     Each output replaces only this run's partitions, so rerunning a run with
     the same ``run_id`` stores nothing twice; a request's rows are written by
     one task, so a request is stored whole or not at all.
-    Without a ``run_id`` it is derived from the requests: ingesting the same
-    landing again stores nothing twice, and other landings add to the log.
+
+    Without a ``run_id`` the requests are a landing, which may repeat requests
+    of earlier ones.  Its id is derived from its rows, and requests that other
+    runs have ingested are left out: landings add up to the same log in any
+    order and however often each arrives.  Copies of a request share their
+    ``received_at``, so only the days of the landing are searched.
     Returns the output paths.
     """
+    spark = requests.sparkSession
+    paths = {name: f"{out_dir}/{folder}" for name, folder in OUTPUTS.items()}
+    known = None
     if run_id is None:
-        n, mark = requests.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("request_id", "received_at"))).first()
+        n, mark, days = requests.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("request_id", "received_at")),
+                                     F.collect_set(F.to_date("received_at"))).first()
         run_id = f"landing-{n}-{(mark or 0) & (2**64 - 1):016x}"
-    prepared = ingest.store_inputs(ingest.prepare_requests(requests, domains)).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {"events": f"{out_dir}/events_log", "quarantine": f"{out_dir}/quarantine",
-             "receipts": f"{out_dir}/receipts"}
+        known = _known_requests(spark, paths, days, run_id)
+    if known is None:
+        requests = requests.select("*", F.lit(True).alias("_new_events"), F.lit(True).alias("_new_receipts"))
+    else:
+        # At most one row per request of the landing; bodies are shuffled only if those are too many to broadcast.
+        known = broadcast_if_small(known.join(requests.select("request_id"), "request_id", "left_semi"))
+        new = [(~F.coalesce(c, F.lit(False))).alias(f"_new_{name}") for c, name in (("stored", "events"), ("answered", "receipts"))]
+        requests = requests.join(known, "request_id", "left").select(*requests.columns, *new).where("_new_events or _new_receipts")
+    prepared = ingest.store_inputs(ingest.prepare_requests(requests, domains))
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    day = F.to_date("received_at").alias("created_date")
     try:
-        sinks.write_event_log(ingest.event_log_rows(prepared), paths["events"], run_id)
-        quarantine = prepared.filter(F.col("reject_reason").isNotNull()).select(
-            *decode.HEADER_COLUMNS, "body", "reject_reason")
-        sinks.write_by_run(quarantine, paths["quarantine"], run_id)
-        sinks.write_by_run(ingest.receipts(prepared), paths["receipts"], run_id)
+        fresh = prepared.filter("_new_events")
+        sinks.write_event_log(ingest.event_log_rows(fresh), paths["events"], run_id)
+        quarantine = fresh.filter(F.col("reject_reason").isNotNull()).select(*decode.HEADER_COLUMNS, "body", "reject_reason", day)
+        sinks.write_by_run(quarantine, paths["quarantine"], run_id, ("created_date",))
+        sinks.write_by_run(ingest.receipts(prepared.filter("_new_receipts")).select("*", day), paths["receipts"], run_id, ("created_date",))
     finally:
         prepared.unpersist()
     return paths
 
 
+def ingest_landings(landings: list, domains: DataFrame, out_dir: str) -> dict:
+    """Ingest successive landings into one log, each by a run of its own; returns the output paths."""
+    paths = {}
+    for landing in landings:
+        paths = run_ingest(distinct_requests(landing), domains, out_dir)
+    return paths
+
+
+def daily_volume(events: DataFrame) -> DataFrame:
+    """Stored rows and requests per tenant and arrival day, from a log that ingest wrote."""
+    # A request's rows share tenant and day, and exactly one of them has position 0.
+    return events.groupBy("client_id", "created_date").agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("pos") == 0).alias("requests"))
+
+
 def _stored_from(spark: SparkSession, path: str) -> DataFrame:
-    from cairn.operators.ingest import ID_STRIDE
+    """The stored rows of a log that ingest wrote, with the columns of ``schemas.STORED_EVENT_COLUMNS``."""
     log = spark.read.option("basePath", path).parquet(path)
-    return log.select(
-        F.floor(F.col("id") / ID_STRIDE).alias("request_id"), F.pmod(F.col("id"), F.lit(ID_STRIDE)).cast("int").alias("pos"),
-        "id", "event_type", "session_id", "visitor_id", "site_id", "timestamp", "url", "path", "user_agent",
-        "ip_address", "raw_event_data", "created_at", "client_id")
+    return log.select(*schemas.STORED_EVENT_COLUMNS)
 
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,11 +26,11 @@ def write_event_log(rows: DataFrame, path: str, run_id: str | None = None) -> No
      .partitionBy(*LOG_PARTITIONS, "ingest_run").parquet(path))
 
 
-def write_by_run(df: DataFrame, path: str, run_id: str) -> None:
-    """Replace run ``run_id``'s partition of a run-partitioned table."""
+def write_by_run(df: DataFrame, path: str, run_id: str, by: tuple = ()) -> None:
+    """Replace run ``run_id``'s partition of a table partitioned by the columns ``by`` and the run."""
     from pyspark.sql import functions as F
     (df.withColumn("ingest_run", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_run").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "ingest_run").parquet(path))
 
 
 def write_state(events: DataFrame, path: str) -> None:

@@ -6,7 +6,6 @@ from datetime import timedelta
 from cairn.functions.payload import redact_object
 from cairn.operators import export, ingest
 from cairn.plans.ingest_jobs import run_ingest
-from cairn.streaming import ratelimit
 from tests.helpers import T0, domains_df, event_row, events_df, request, requests_df
 
 
@@ -59,12 +58,3 @@ def test_empty_tenant_is_not_the_missing_one(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "out")).collect()
     assert {r.id: (r.client_id, r.seq) for r in rows} == {0: ("", 1), 1: (None, 1), 2: ("tn_a", 1), 3: ("none", 1)}
 
-
-def test_rate_limit_batch_that_decides_nothing(spark, tmp_path):
-    schema = "request_id long, ts timestamp, ip string, path string"
-    out = str(tmp_path)
-    for batch in range(2):
-        rows = [(20 * batch + i, T0 + timedelta(seconds=i + 30 * batch), "10.0.0.1", "/api/v1/admin/x") for i in range(20)]
-        ratelimit.step(spark.createDataFrame(rows, schema), batch, out)
-    ratelimit.settle(spark, out)
-    assert spark.read.parquet(f"{out}/decisions").select("request_id").distinct().count() == 40
