@@ -64,6 +64,28 @@ def redact_texts_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda arr: None if arr is None else [redact_text(t) for t in arr])
 
 
+def redact_document(text):
+    """The JSON text of a stored event with its payloads redacted, or None when nothing changes."""
+    if text is None:
+        return None
+    doc = json.loads(text)
+    as_text = lambda: json.dumps(doc, ensure_ascii=False, separators=(",", ":"))
+    before = as_text()
+    children = doc.get("events")
+    holders = [doc, *(c for c in children if isinstance(c, dict))] if isinstance(children, list) else [doc]
+    for part in [doc.get("batchMetadata"), *(h.get("eventData") for h in holders)]:
+        if isinstance(part, dict):
+            redact_object(part)
+    after = as_text()
+    return after if after != before else None
+
+
+@F.pandas_udf(T.StringType())
+def redact_documents_udf(texts: pd.Series) -> pd.Series:
+    """Vectorised :func:`redact_document`."""
+    return texts.map(redact_document)
+
+
 def needs_redaction(text: Column) -> Column:
     """True unless the payload text certainly needs no change.
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.functions import payload
+from cairn.functions.jsonv import is_single_object
 from cairn.functions.timefmt import as_timestamp
+from cairn.operators.enrich import SENTINEL_PREFIXES
 from cairn.operators.joins import broadcast_if_small
 
 GDPR = "gdpr"
@@ -95,14 +98,85 @@ def erase_visitors(events: DataFrame, erasures: DataFrame) -> DataFrame:
 
 
 def erasure_report(events: DataFrame, erasures: DataFrame) -> DataFrame:
-    """Rows deleted per distinct erasure pair (0 for pairs that match nothing)."""
-    pairs = _erasure_pairs(erasures)
-    hits = (events.filter(F.col("visitor_id").isNotNull() & F.col("client_id").isNotNull())
-            .groupBy("visitor_id", "client_id").agg(F.count(F.lit(1)).alias("rows_deleted")))
-    cond = (F.col("_er_visitor") == F.col("visitor_id")) & (F.col("_er_client") == F.col("client_id"))
-    return pairs.join(hits, cond, "left").select(
-        F.col("_er_client").alias("client_id"), F.col("_er_visitor").alias("visitor_id"),
-        F.coalesce(F.col("rows_deleted"), F.lit(0)).alias("rows_deleted"))
+    """Rows deleted per distinct pair named in a request, 0 for pairs that match nothing or have no visitor.
+
+    Only events of named pairs are counted.
+    """
+    named = broadcast_if_small(_erasure_pairs(erasures))
+    cond = (F.col("visitor_id") == F.col("_er_visitor")) & (F.col("client_id") == F.col("_er_client"))
+    hits = (events.select("client_id", "visitor_id").join(named, cond, "left_semi")
+            .groupBy("client_id", "visitor_id").agg(F.count(F.lit(1)).alias("rows_deleted")))
+    return (erasures.select("client_id", "visitor_id").distinct().join(hits, ["client_id", "visitor_id"], "left")
+            .select("client_id", "visitor_id", F.coalesce("rows_deleted", F.lit(0)).alias("rows_deleted")))
+
+
+EVENT_IDENTITY = ["client_id", "session_id", "visitor_id", "event_type", "timestamp"]
+
+
+def remove_retries(events: DataFrame) -> DataFrame:
+    """Drop events that repeat an equal one which arrived at least a second earlier.
+
+    Events are equal in :data:`EVENT_IDENTITY` and, character for character,
+    in their document; NULL equals NULL.  Documents are compared by SHA-256,
+    so only digests are exchanged to find the first arrivals, and only those
+    of events that have a retry are joined back.
+    """
+    keyed = events.withColumn("_document", F.sha2("raw_event_data", 256))
+    key = [*EVENT_IDENTITY, "_document"]
+    first = (keyed.where("created_at is not null").groupBy(*key).agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+             .where(F.unix_micros("_last") - F.unix_micros("_first") >= 1_000_000))
+    first = broadcast_if_small(first.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_first"))
+    match = F.unix_micros("created_at") - F.unix_micros("_first") >= 1_000_000
+    for k in key:
+        match = match & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return keyed.join(first, match, "left_anti").drop("_document")
+
+
+REMOVE_RETRIES_SQL = """
+SELECT id, client_id FROM events_log e WHERE NOT EXISTS (
+  SELECT 1 FROM events_log o
+  WHERE o.client_id IS NOT DISTINCT FROM e.client_id AND o.session_id IS NOT DISTINCT FROM e.session_id
+    AND o.visitor_id IS NOT DISTINCT FROM e.visitor_id AND o.event_type = e.event_type AND o.timestamp = e.timestamp
+    AND o.raw_event_data = e.raw_event_data AND o.created_at <= e.created_at - INTERVAL 1 SECOND)"""
+
+
+def reattribute_events(events: DataFrame, domains: DataFrame) -> DataFrame:
+    """Give events without a real tenant the owner of their domain, where the directory now knows it.
+
+    The domain is what follows the sentinel's prefix, or the host of ``url``
+    when there is no tenant at all.  Adds ``reattributed``.
+    """
+    cid = F.col("client_id")
+    domain = F.when(cid.isNull(), F.nullif(F.regexp_extract("url", r"^https?://([^/:?#]*)", 1), F.lit("")))
+    for prefix in SENTINEL_PREFIXES:
+        domain = domain.when(cid.startswith(prefix), F.substr(cid, F.lit(len(prefix) + 1)))
+    owners = domains.where("client_id is not null and not lookup_failed").select(F.col("domain").alias("_domain"), F.col("client_id").alias("_owner"))
+    joined = events.withColumn("_of", domain).join(broadcast_if_small(owners.dropDuplicates(["_domain"])), F.col("_of") == F.col("_domain"), "left")
+    return (joined.withColumn("client_id", F.coalesce("_owner", "client_id")).withColumn("reattributed", F.col("_owner").isNotNull())
+            .drop("_of", "_domain", "_owner"))
+
+
+REATTRIBUTE_EVENTS_SQL = """
+WITH e AS (SELECT id, client_id, CASE WHEN client_id IS NULL THEN nullif(regexp_extract(url, '^https?://([^/:?#]*)', 1), '')
+                                      WHEN starts_with(client_id, 'unknown_') THEN substr(client_id, 9)
+                                      WHEN starts_with(client_id, 'unauthorized_') THEN substr(client_id, 14)
+                                      WHEN starts_with(client_id, 'error_') THEN substr(client_id, 7) END AS domain FROM events_log)
+SELECT id, coalesce(d.client_id, e.client_id) AS client_id, d.client_id IS NOT NULL AS reattributed
+FROM e LEFT JOIN domains d ON e.domain = d.domain AND d.client_id IS NOT NULL AND NOT d.lookup_failed"""
+
+
+def redact_stored_events(events: DataFrame) -> DataFrame:
+    """Redact the documents already stored, embedded children and batch metadata included; adds ``status``.
+
+    ``status`` is ``redacted``, ``unchanged``, or ``unreadable`` for text that
+    is not one JSON object, which is kept.  Only documents that may need a
+    change are sent to Python.
+    """
+    text, ok = F.col("raw_event_data"), F.col("_ok")
+    rows = events.withColumn("_ok", is_single_object(text))
+    rows = rows.withColumn("_redacted", payload.redact_documents_udf(F.when(ok & payload.needs_redaction(text), text)))
+    status = F.when(~ok, F.lit("unreadable")).when(F.col("_redacted").isNotNull(), F.lit("redacted")).otherwise(F.lit("unchanged"))
+    return rows.withColumn("status", status).withColumn("raw_event_data", F.coalesce("_redacted", text)).drop("_ok", "_redacted")
 
 
 def privacy_maintenance(events: DataFrame, erasures: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -144,6 +218,16 @@ WITH expired AS ({EXPIRE_PENDING_SQL})
 SELECT id, processed_at FROM expired
 WHERE NOT coalesce(processed_at < {_AS_OF_SQL} - INTERVAL 7 DAY, false)"""
 
+ERASURE_REPORT_SQL = """
+SELECT r.client_id, r.visitor_id, count(e.id) AS rows_deleted
+FROM (SELECT DISTINCT client_id, visitor_id FROM erasures) r
+LEFT JOIN events_log e ON e.client_id = r.client_id AND e.visitor_id = r.visitor_id GROUP BY 1, 2"""
+
+RETENTION_REPORT_SQL = f"""
+SELECT count(*) FILTER (WHERE processed_at IS NULL AND created_at < {_AS_OF_SQL} - INTERVAL 30 DAY) AS rows_expired,
+       count(*) FILTER (WHERE processed_at < {_AS_OF_SQL} - INTERVAL 7 DAY) AS rows_deleted
+FROM events_log"""
+
 ERASE_VISITORS_SQL = """
 SELECT id, visitor_id, client_id FROM events_log e
 WHERE NOT EXISTS (SELECT 1 FROM erasures r WHERE r.visitor_id = e.visitor_id AND r.client_id = e.client_id)"""

@@ -22,6 +22,23 @@ def _day():
     return F.expr("INTERVAL 24 HOURS")
 
 
+def arrived(events: DataFrame, since=None, until=None, inclusive: bool = True) -> DataFrame:
+    """Rows that arrived from ``since`` on (or after it) and before ``until``.
+
+    The dates are bounded too: a log stored by ``created_date`` is then read
+    only where the days match.
+    """
+    at, day = F.col("created_at"), F.col("created_date")
+    dated = "created_date" in events.columns
+    if since is not None:
+        events = events.filter(at >= since if inclusive else at > since)
+        events = events.filter(day >= F.to_date(since)) if dated else events
+    if until is not None:
+        events = events.filter(at < until)
+        events = events.filter(day <= F.to_date(until)) if dated else events
+    return events
+
+
 def count_events(events: DataFrame) -> DataFrame:
     return events.agg(F.count(F.lit(1)).alias("total_events"))
 
@@ -45,7 +62,7 @@ ORDER BY hour DESC NULLS FIRST, client_id ASC NULLS LAST LIMIT 20"""
 def event_type_counts(events: DataFrame, as_of) -> DataFrame:
     """Per tenant and event type, rows that arrived in the 24 hours up to ``as_of``."""
     t = as_timestamp(as_of)
-    return (events.filter(F.col("client_id").isNotNull() & (F.col("created_at") >= t - _day()))
+    return (arrived(events, t - _day()).filter(F.col("client_id").isNotNull())
             .groupBy("client_id", "event_type").agg(F.count(F.lit(1)).alias("events")))
 
 
@@ -57,7 +74,7 @@ GROUP BY 1, 2"""
 
 def client_activity(events: DataFrame, as_of) -> DataFrame:
     t = as_timestamp(as_of)
-    return (events.filter(F.col("created_at") > t - _hour()).groupBy("client_id")
+    return (arrived(events, t - _hour(), inclusive=False).groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("events"), F.min("created_at").alias("first_seen"),
                  F.max("created_at").alias("last_seen")))
 
@@ -84,7 +101,7 @@ FROM events_log"""
 
 def billing_export_metrics(events: DataFrame, as_of) -> DataFrame:
     day_start = F.date_trunc("day", as_timestamp(as_of))
-    return (events.filter(F.col("created_at") >= day_start).groupBy("client_id")
+    return (arrived(events, day_start).groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("total_events"), F.count("processed_at").alias("exported_events"),
                  F.max("processed_at").alias("last_export")))
 
@@ -99,7 +116,7 @@ GROUP BY 1"""
 def attribution_rate(events: DataFrame, as_of) -> DataFrame:
     """Share of last hour's rows with a tenant; ``tenant_rate`` excludes sentinels."""
     t = as_timestamp(as_of)
-    w = events.filter(F.col("created_at") > t - _hour())
+    w = arrived(events, t - _hour(), inclusive=False)
     cid = F.col("client_id")
     total = F.count(F.lit(1))
     attributed = F.count_if(cid.isNotNull())
@@ -123,7 +140,7 @@ def export_backlog_health(events: DataFrame, as_of) -> DataFrame:
     t = as_timestamp(as_of)
     status = F.when(F.col("processed_at").isNotNull(), F.lit("exported")).otherwise(F.lit("pending"))
     age_hours = (F.unix_micros(t) - F.unix_micros(F.col("created_at"))) / 3_600_000_000.0
-    return (events.filter(F.col("created_at") > t - _day()).groupBy(status.alias("status"))
+    return (arrived(events, t - _day(), inclusive=False).groupBy(status.alias("status"))
             .agg(F.count(F.lit(1)).alias("events"), F.avg(age_hours).alias("avg_age_hours")))
 
 
@@ -172,6 +189,27 @@ SELECT client_id, date_trunc('month', created_at) AS month, count(*) AS events,
 FROM events_log WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
 
+def usage_breakdown(events: DataFrame) -> DataFrame:
+    """Events by tenant, type and month with every subtotal and the grand total.
+
+    The flags ``all_...`` say which columns a row sums over; a stored NULL
+    tenant is a value of its own.  Counts are taken once at the finest level
+    and summed from there.
+    """
+    by = ["client_id", "event_type", "month"]
+    finest = (events.filter(F.col("created_at").isNotNull()).withColumn("month", F.date_trunc("month", "created_at"))
+              .groupBy(*by).agg(F.count(F.lit(1)).alias("n")))
+    flags = [(F.grouping(c) == 1).alias(name) for c, name in zip(by, ("all_clients", "all_types", "all_months"))]
+    return finest.cube(*by).agg(*flags, F.sum("n").alias("events"))
+
+
+USAGE_BREAKDOWN_SQL = """
+SELECT client_id, event_type, month, grouping(client_id) = 1 AS all_clients, grouping(event_type) = 1 AS all_types,
+       grouping(month) = 1 AS all_months, count(*) AS events
+FROM (SELECT client_id, event_type, date_trunc('month', created_at) AS month FROM events_log WHERE created_at IS NOT NULL)
+GROUP BY CUBE (client_id, event_type, month) HAVING count(*) > 0"""
+
+
 def recent_events(events: DataFrame, limit: int = 10) -> DataFrame:
     """Newest arrivals first (NULL arrival first), ties by id descending; a top-k."""
     return (events.select("id", "event_type", "site_id", "created_at", "session_id")
@@ -193,10 +231,7 @@ def filter_events(events: DataFrame, since=None, until=None, **keys) -> DataFram
             raise ValueError(f"not a filter key: {key}")
         if value is not None:
             df = df.filter(F.col(key) == F.lit(value))
-    if since is not None:
-        df = df.filter(F.col("created_at") >= as_timestamp(since))
-    if until is not None:
-        df = df.filter(F.col("created_at") < as_timestamp(until))
+    df = arrived(df, None if since is None else as_timestamp(since), None if until is None else as_timestamp(until))
     return df.select("id", "client_id", "site_id", "event_type", "created_at")
 
 
@@ -228,10 +263,6 @@ WHERE client_id IS NULL OR starts_with(client_id, 'unknown_') OR starts_with(cli
    OR starts_with(client_id, 'error_')"""
 
 
-def _json_path(keys) -> str:
-    return "$" + "".join("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']" for k in keys)
-
-
 def search_payload(events: DataFrame, path=("eventData", "order_id"), value=None) -> DataFrame:
     """Rows whose stored document has ``path`` (JSON null allowed), optionally equal to ``value``.
 
@@ -239,7 +270,9 @@ def search_payload(events: DataFrame, path=("eventData", "order_id"), value=None
     key order does not matter and ``"5"`` differs from ``5``.
     """
     doc = F.try_parse_json(F.col("raw_event_data"))
-    found = F.try_variant_get(doc, _json_path(path), "variant")
+    found = doc
+    for key in path:  # looked up as map keys, which may hold any text; a key of an array or a scalar is not found
+        found = F.try_element_at(F.try_variant_get(found, "$", "map<string,variant>"), F.lit(key))
     df = events.select("id", F.to_json(found).alias("found")).filter(F.col("found").isNotNull())
     if value is not None:
         df = df.filter(F.col("found") == F.to_json(F.parse_json(F.lit(value))))

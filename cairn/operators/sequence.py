@@ -78,42 +78,78 @@ def numbered_within(df: DataFrame, keys, order: list[Column], out: str = "seq",
     return cold.unionByName(hot_done)
 
 
-def runs_by_gap(df: DataFrame, keys, time_col: str, gap_micros: int, out: str = "run", partitions: int | None = None) -> DataFrame:
+def _split_by_time(df: DataFrame, keys: list, time_col: str, partitions: int | None):
+    """The rows of ordinary keys, and those of hot keys (or None), stored with the time range ``_part`` they fall in."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(df, keys, n)
+    if hot.isEmpty():
+        return df, None
+    hot = F.broadcast(hot)
+    # Range boundaries come from a sample, so the ranges are stored before they are used twice.
+    ranged = df.join(hot, _key_match(df, hot, keys), "left_semi").repartitionByRange(n, *keys, time_col).withColumn("_part", F.spark_partition_id())
+    path = new_run_dir(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.join(hot, _key_match(df, hot, keys), "left_anti"), df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
+def _with_ranges(ranged: DataFrame, ranges: DataFrame, keys: list, columns: dict) -> DataFrame:
+    """Join ``columns`` of ``ranges``, one row per range and hot key, to the rows of ``ranged``."""
+    ranges = broadcast_if_small(ranges.select(F.col("_part").alias("_r_part"), *[F.col(k).alias(f"_r_{k}") for k in keys],
+                                              *[c.alias(name) for name, c in columns.items()]))
+    match = F.col("_part") == F.col("_r_part")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return ranged.join(ranges, match)
+
+
+def runs_by_gap(df: DataFrame, keys: list, time_col: str, gap_micros: int, out: str = "run", partitions: int | None = None) -> DataFrame:
     """``df`` with ``out`` = 1, 2, ... for the runs that pauses of more than ``gap_micros`` cut each key's rows into.
 
     Rows are taken in order of ``time_col``, which must not be null.  Hot keys
     are cut by time into ranges that different tasks handle; the last time of
     a range is carried over to the key's next one.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     us = F.unix_micros(time_col)
 
     def cut(rows, within):
-        """Rows with ``out`` counted within ``within`` and the pause before each."""
         window = Window.partitionBy(*within).orderBy(time_col)
         starts = (us - F.lag(us).over(window) > gap_micros).cast("long")
         rows = rows.withColumn("_starts", F.coalesce(starts, F.lit(0)))
         # The default frame counts rows of equal time together, which are of one run.
         return rows.withColumn(out, F.sum("_starts").over(window) + 1).drop("_starts")
 
-    hot = hot_keys(df, keys, n)
-    if hot.isEmpty():
-        return cut(df, keys)
-    hot = F.broadcast(hot)
-    cold = cut(df.join(hot, _key_match(df, hot, keys), "left_anti"), keys)
-    ranged = df.join(hot, _key_match(df, hot, keys), "left_semi").repartitionByRange(n, *keys, time_col).withColumn("_part", F.spark_partition_id())
-    path = new_run_dir(df.sparkSession, "runs")
-    ranged.write.parquet(path)
-    ranged = cut(df.sparkSession.read.schema(ranged.schema).parquet(path), ["_part", *keys])
-    # One row per range and hot key.
+    cold, ranged = _split_by_time(df, keys, time_col, partitions)
+    cold = cut(cold, keys)
+    if ranged is None:
+        return cold
+    ranged = cut(ranged, ["_part", *keys])
     ranges = ranged.groupBy("_part", *keys).agg(F.min(us).alias("_first"), F.max(us).alias("_last"), F.max(out).alias("_runs"))
     order = Window.partitionBy(*keys).orderBy("_part")
     joined = (F.col("_first") - F.lag("_last").over(order) <= gap_micros).cast("long")
     ranges = ranges.withColumn("_joined", F.coalesce(joined, F.lit(0)))
     before = F.sum(F.col("_runs") - F.col("_joined")).over(order) - F.col("_runs")
-    ranges = broadcast_if_small(ranges.select(F.col("_part").alias("_r_part"), *[F.col(k).alias(f"_r_{k}") for k in keys], before.alias("_before")))
-    match = F.col("_part") == F.col("_r_part")
-    for k in keys:
-        match = match & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-    shifted = ranged.join(ranges, match).withColumn(out, F.col(out) + F.col("_before"))
+    shifted = _with_ranges(ranged, ranges, keys, {"_before": before}).withColumn(out, F.col(out) + F.col("_before"))
     return cold.unionByName(shifted.select(*cold.columns))
+
+
+def last_known(df: DataFrame, keys: list, time_col: str, columns: list, partitions: int | None = None) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its latest non-null value at or before the row, within the key.
+
+    The as-of join of two tables is their union, filled by this function.  Of
+    several values at one time any may be taken.  Hot keys are handled by time
+    ranges; what a range ends with is carried over to the next.
+    """
+    def fill(rows, within):
+        window = Window.partitionBy(*within).orderBy(time_col)
+        return rows.withColumns({c: F.last(c, ignorenulls=True).over(window) for c in columns})
+
+    cold, ranged = _split_by_time(df, keys, time_col, partitions)
+    cold = fill(cold, keys)
+    if ranged is None:
+        return cold
+    ranged = fill(ranged, ["_part", *keys])
+    ranges = ranged.groupBy("_part", *keys).agg(*[F.max_by(c, time_col).alias(c) for c in columns])
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = _with_ranges(ranged, ranges, keys, {f"_from_{c}": F.last(c, ignorenulls=True).over(before) for c in columns})
+    filled = carried.withColumns({c: F.coalesce(c, f"_from_{c}") for c in columns})
+    return cold.unionByName(filled.select(*cold.columns))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.text import strip_ws
 from cairn.operators.joins import broadcast_if_small
+from cairn.operators.sequence import last_known, numbered_within
 
 RELIABLE_PCT = 95.0
 DEGRADED_PCT = 98.0
@@ -54,7 +55,6 @@ def latency_p95(results: DataFrame) -> DataFrame:
     still sorted by many tasks; only the two rows at the wanted ranks per
     step reach the final aggregate.
     """
-    from cairn.operators.sequence import numbered_within
     steps = results.select("step").distinct()
     ok = results.filter(F.col("success") & F.col("response_ms").isNotNull()).select("step", "request_id", "response_ms")
     per = ok.groupBy("step").agg(F.count(F.lit(1)).alias("_n"), F.max("response_ms").alias("_max"))
@@ -159,21 +159,50 @@ def latency_stability(snapshots: DataFrame) -> DataFrame:
 CPU_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def service_cpu_stats(stats: DataFrame) -> DataFrame:
-    """CPU of the API ('fastapi') and database ('postgres') containers per run."""
+def cpu_readings(stats: DataFrame) -> DataFrame:
+    """Readable CPU samples of the API ('fastapi') and database ('postgres') containers."""
     name = F.lower(F.col("container"))
     service = F.when(name.contains("fastapi"), F.lit("fastapi")).when(name.contains("postgres"), F.lit("postgres"))
     text = strip_ws(F.regexp_replace(F.col("cpu_percent"), "%+\\z", ""))
     value = F.when(text.rlike(CPU_NUMBER), text.cast("double"))
-    df = stats.select("run_id", service.alias("service"), value.alias("v")).filter(
+    return stats.select("run_id", "ts", service.alias("service"), value.alias("v")).filter(
         F.col("service").isNotNull() & F.col("v").isNotNull())
-    agg = df.groupBy("run_id", "service").agg(
+
+
+def service_cpu_stats(stats: DataFrame) -> DataFrame:
+    """CPU of the API ('fastapi') and database ('postgres') containers per run."""
+    agg = cpu_readings(stats).groupBy("run_id", "service").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("v").alias("mean_cpu"), F.max("v").alias("max_cpu"),
         F.stddev_samp("v").alias("_sd"))
     return agg.select("run_id", "service", "samples", "mean_cpu", "max_cpu",
                       F.when(F.col("samples") == 1, F.lit(0.0)).otherwise(F.col("_sd")).alias("stddev_cpu"))
 
 
+def probe_load(snapshots: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each health probe with the latest CPU reading of API and database up to then, in the same run.
+
+    Of readings at one time the largest counts.  A reading holds until the
+    next one, however long that takes.
+    """
+    reading = lambda service: F.max(F.when(F.col("service") == service, F.struct("v", "ts")))
+    readings = cpu_readings(stats).groupBy("run_id", "ts").agg(reading("fastapi").alias("api"), reading("postgres").alias("db"))
+    probes = _distinct_snapshots(snapshots).select("run_id", "ts", F.struct("response_time_ms").alias("probe"))
+    both = last_known(probes.unionByName(readings, allowMissingColumns=True), ["run_id"], "ts", ["api", "db"])
+    return both.where("probe is not null").select(
+        "run_id", "ts", "probe.response_time_ms", F.col("api.v").alias("api_cpu"), F.col("api.ts").alias("api_sampled_at"),
+        F.col("db.v").alias("db_cpu"), F.col("db.ts").alias("db_sampled_at"))
+
+
+PROBE_LOAD_SQL = """
+WITH c AS (SELECT run_id, ts, lower(container) AS name, TRY_CAST(trim(rtrim(cpu_percent, '%')) AS DOUBLE) AS v FROM container_stats),
+     a AS (SELECT run_id, ts, max(v) AS v FROM c WHERE name LIKE '%fastapi%' AND v IS NOT NULL GROUP BY 1, 2),
+     d AS (SELECT run_id, ts, max(v) AS v FROM c WHERE name NOT LIKE '%fastapi%' AND name LIKE '%postgres%' AND v IS NOT NULL GROUP BY 1, 2)
+SELECT s.run_id, s.ts, s.response_time_ms, a.v AS api_cpu, a.ts AS api_sampled_at, d.v AS db_cpu, d.ts AS db_sampled_at
+FROM (SELECT DISTINCT * FROM snapshots) s
+ASOF LEFT JOIN a ON s.run_id = a.run_id AND s.ts >= a.ts
+ASOF LEFT JOIN d ON s.run_id = d.run_id AND s.ts >= d.ts"""
+
+
 def counter_rates(snapshots: DataFrame) -> DataFrame:
     """Event-count growth and rates over the real elapsed time, per run (two counts at least).
 
@@ -181,7 +210,6 @@ def counter_rates(snapshots: DataFrame) -> DataFrame:
     one run holds most polls), and each is joined to its predecessor on
     ``(run_id, position)`` to form the successive increments.
     """
-    from cairn.operators.sequence import numbered_within
     df = _distinct_snapshots(snapshots).filter(F.col("total_events").isNotNull()).select("run_id", "ts", "total_events")
     numbered = numbered_within(df, "run_id", [F.col("ts").asc(), F.col("total_events").asc()], out="_i")
     prev = numbered.select("run_id", (F.col("_i") + 1).alias("_i"), F.col("total_events").alias("_prev"))

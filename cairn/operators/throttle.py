@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import deque
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ WINDOW_MICROS = 60_000_000
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("ip", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("rule", T.StringType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("path", T.StringType()), T.StructField("rule", T.StringType()),
     T.StructField("limit_per_minute", T.IntegerType()), T.StructField("decision", T.StringType()),
     T.StructField("retry_after", T.IntegerType()),
 ])
@@ -85,7 +85,7 @@ def replay_partition(batches):
             if (ip, run) != current:
                 current, admitted = (ip, run), deque()
             decisions.append(decide(admitted, t, limit))
-        out = pdf[["request_id", "ip", "ts", "rule", "limit_per_minute"]].copy()
+        out = pdf[["request_id", "ip", "ts", "path", "rule", "limit_per_minute"]].copy()
         out["decision"] = [d for d, _ in decisions]
         out["retry_after"] = pd.array([r for _, r in decisions], dtype="Int32")
         yield out
@@ -94,7 +94,7 @@ def replay_partition(batches):
 def unlimited_decisions(ruled: DataFrame) -> DataFrame:
     """Decisions of the requests that no rule limits."""
     return ruled.filter(F.col("rule").isNull()).select(
-        "request_id", "ip", "ts", "rule", "limit_per_minute",
+        "request_id", "ip", "ts", "path", "rule", "limit_per_minute",
         F.when(F.col("exempt"), F.lit("exempt")).otherwise(F.lit("unlimited")).alias("decision"),
         F.lit(None).cast("int").alias("retry_after"))
 
@@ -102,7 +102,7 @@ def unlimited_decisions(ruled: DataFrame) -> DataFrame:
 def rate_limit_decisions_full(access_log: DataFrame, rules=RULES, partitions: int | None = None) -> DataFrame:
     """Decision for every request, with its rule (see module docstring)."""
     ruled = with_rules(access_log, rules)
-    limited = ruled.filter(F.col("rule").isNotNull()).select("request_id", "ip", "ts", "rule", "limit_per_minute")
+    limited = ruled.filter(F.col("rule").isNotNull()).select("request_id", "ip", "ts", "path", "rule", "limit_per_minute")
     n = partitions or int(access_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replayed = (runs_by_gap(limited, ["ip"], "ts", WINDOW_MICROS, out="run")
                 .repartition(n, "ip", "run").sortWithinPartitions("ip", "run", "ts", "request_id")
@@ -125,6 +125,30 @@ def denied_by_ip(access_log: DataFrame, rules=RULES) -> DataFrame:
         F.max(F.when(denied, F.col("ts"))).alias("last_denied"))
 
 
+def blocked_ip_traffic(access_log: DataFrame, rules=RULES, bin_seconds: int = 60) -> DataFrame:
+    """Per denied IP, the requests served to it while a denial told it to wait.
+
+    A denial blocks its IP from its time for ``retry_after`` seconds.  Time is
+    cut into bins; a denial is placed in each bin its block meets, so whether
+    a request is blocked shows from the latest block end before it in its own
+    bin.  No task needs all requests of an IP, and no pair of request and
+    denial is formed.
+    """
+    d = rate_limit_decisions_full(access_log, rules)
+    width, at = bin_seconds * 1_000_000, F.unix_micros("ts")
+    denied = F.col("decision") == "denied"
+    end = F.when(denied, at + F.col("retry_after") * 1_000_000)
+    first = F.floor(at / width)
+    rows = d.select("ip", "path", at.alias("at"), end.alias("end"), first.alias("first"),
+                    F.explode(F.sequence(first, F.coalesce(F.floor((end - 1) / width), first))).alias("bin"))
+    start = F.greatest(F.col("at"), F.col("bin") * width)
+    until = F.max("end").over(Window.partitionBy("ip", "bin").orderBy("start"))
+    seen = rows.withColumn("start", start).withColumn("blocked", F.col("end").isNull() & F.coalesce(until > F.col("at"), F.lit(False)))
+    return seen.groupBy("ip").agg(
+        F.count_if(F.col("end").isNotNull() & (F.col("bin") == F.col("first"))).alias("denied"), F.count_if("blocked").alias("served_while_blocked"),
+        F.count_if(F.col("blocked") & (F.col("path") == "/collect")).alias("collected_while_blocked")).where("denied > 0")
+
+
 ASSIGN_RATE_LIMITS_SQL = """
 SELECT request_id,
        CASE WHEN path = '/health' THEN NULL

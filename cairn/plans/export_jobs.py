@@ -133,17 +133,24 @@ def run_export(events: DataFrame, config: ExportConfig, as_of, run_dir: str, sin
     selection = materialised_selection(events, run_dir, since=since, limit=limit)
     n = selection.count()
     state_path = f"{run_dir}/state"
-    if n == 0:
-        sinks.write_state(events, state_path)
-        return ExportResult(True, 0, [], state_path)
-    uploads = deliver(selection, config, as_of)
+    if n:
+        uploads = deliver(selection, config, as_of)
+    else:
+        uploads = [(target, True, None, None, target, None) for target in ("client", "backup") if getattr(config, target)]
     ok = all(u[1] for u in uploads)
     spark = events.sparkSession
     (spark.createDataFrame(uploads, UPLOAD_SCHEMA).withColumn("rows_exported", F.lit(n if ok else 0).cast("long"))
      .coalesce(1).write.mode("errorifexists").json(f"{run_dir}/report"))
-    next_state = export.mark_exported(events, selection.select("id"), as_of) if ok else events
+    next_state = export.mark_exported(events, selection.select("id"), as_of) if ok and n else events
     sinks.write_state(next_state, state_path)
-    return ExportResult(ok, n if ok else 0, uploads, state_path)
+    return ExportResult(ok, n if ok else 0, uploads if n else [], state_path)
+
+
+def read_export_report(spark: SparkSession, run_dir: str) -> DataFrame:
+    """What an export run did: each target's outcome and the number of events marked."""
+    schema = T.StructType([*UPLOAD_SCHEMA.fields, T.StructField("rows_exported", T.LongType())])
+    return spark.read.schema(schema).json(f"{run_dir}/report").select(
+        "target", "success", F.col("rows_exported").alias("events_exported"), "key", "size_bytes", "error")
 
 
 def export_fanout(spark: SparkSession, data_dir: str, fmt: str = "json", as_of=REPORT_AS_OF,
@@ -172,6 +179,14 @@ def run_export_job(spark: SparkSession, data_dir: str, fmt: str = "json", as_of=
     return sinks.read_state(spark, result.state_path).select("id", "processed_at")
 
 
+def export_run_report(spark: SparkSession, data_dir: str, fmt: str = "json", as_of=REPORT_AS_OF) -> DataFrame:
+    """Run an export to both targets and return its report."""
+    run_dir = session.new_run_dir(spark, "run-export")
+    config = ExportConfig(client=f"{run_dir}/client", backup=f"{run_dir}/backup", fmt=fmt)
+    run_export(read_events(spark, data_dir), config, as_of, run_dir)
+    return read_export_report(spark, run_dir)
+
+
 def export_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending rows written one folder per tenant in arrival order; returns what was written."""
     run_dir = session.new_run_dir(spark, "by-tenant")

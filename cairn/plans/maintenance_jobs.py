@@ -7,6 +7,7 @@ written state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn import session
 from cairn.operators import maintenance
@@ -49,19 +50,64 @@ def retention_cycle(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> D
     return sinks.read_state(spark, f"{run_dir}/state").select("id", "processed_at")
 
 
+def retention_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Run the retention cycle and return its report."""
+    run_dir = session.new_run_dir(spark, "retention")
+    run_retention(read_events(spark, data_dir), as_of, f"{run_dir}/state", f"{run_dir}/report")
+    return spark.read.parquet(f"{run_dir}/report")
+
+
 def pseudonymize_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     state = maintenance.pseudonymize_ips(read_events(spark, data_dir), read_table(spark, data_dir, "tenants"))
     return _write_next(spark, "pseudonymize", state).select("id", "ip_address")
 
 
-def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir = session.new_run_dir(spark, "erase")
-    events, erasures = read_events(spark, data_dir), read_table(spark, data_dir, "erasures")
+def run_erasure(events: DataFrame, erasures: DataFrame, run_dir: str) -> None:
+    """Write the erased next state to ``run_dir/state`` and its report beside it."""
     maintenance.erasure_report(events, erasures).write.mode("overwrite").parquet(f"{run_dir}/report")
     sinks.write_state(maintenance.erase_visitors(events, erasures), f"{run_dir}/state")
+
+
+def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = session.new_run_dir(spark, "erase")
+    run_erasure(read_events(spark, data_dir), read_table(spark, data_dir, "erasures"), run_dir)
     return sinks.read_state(spark, f"{run_dir}/state").select("id", "visitor_id", "client_id")
 
 
+def erasure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the erasure and return its report."""
+    run_dir = session.new_run_dir(spark, "erase")
+    run_erasure(read_events(spark, data_dir), read_table(spark, data_dir, "erasures"), run_dir)
+    return spark.read.parquet(f"{run_dir}/report")
+
+
+def remove_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without retried events, and the rows removed per tenant beside it."""
+    run_dir, events = session.new_run_dir(spark, "retries"), read_events(spark, data_dir)
+    sinks.write_state(maintenance.remove_retries(events), f"{run_dir}/state")
+    state = sinks.read_state(spark, f"{run_dir}/state")
+    per_tenant = lambda df, sign: df.groupBy("client_id").agg((F.count(F.lit(1)) * sign).alias("n"))
+    removed = per_tenant(events, 1).union(per_tenant(state, -1)).groupBy("client_id").agg(F.sum("n").alias("rows_removed"))
+    removed.write.parquet(f"{run_dir}/report")
+    return state.select("id", "client_id")
+
+
+def reattribute_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log with repaired tenants, and the rows reattributed per tenant beside it."""
+    run_dir = session.new_run_dir(spark, "reattribute")
+    sinks.write_state(maintenance.reattribute_events(read_events(spark, data_dir), read_table(spark, data_dir, "domains")), f"{run_dir}/state")
+    state = spark.read.parquet(f"{run_dir}/state")
+    state.where("reattributed").groupBy("client_id").agg(F.count(F.lit(1)).alias("rows_reattributed")).write.parquet(f"{run_dir}/report")
+    return state.select("id", "client_id", "reattributed")
+
+
+def redact_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log with redacted documents to a new place and return what each became."""
+    path = f"{session.new_run_dir(spark, 'redact')}/state"
+    sinks.write_state(maintenance.redact_stored_events(read_events(spark, data_dir)), path)
+    return spark.read.parquet(path).select("id", "raw_event_data", "status")
+
+
 def privacy_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     state = maintenance.privacy_maintenance(read_events(spark, data_dir), read_table(spark, data_dir, "erasures"),
                                             read_table(spark, data_dir, "tenants"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import maintenance, reports
 from cairn.plans import REPORT_AS_OF
-from cairn.sources.tables import read_table, scan_events, table_path
+from cairn.sources.tables import raw_document_ok, read_table, scan_events, table_path
 
 
 def events(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
@@ -19,8 +19,8 @@ def events(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFr
 
 
 def scan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row with ``created_date`` and ``raw_ok``."""
-    return events(spark, data_dir)
+    """Every stored row with ``created_date`` and ``raw_ok`` (the stored document is one well-formed JSON object)."""
+    return events(spark, data_dir).withColumn("raw_ok", raw_document_ok(F.col("raw_event_data")))
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,10 @@ def usage_metering(spark: SparkSession, data_dir: str, price: float = 0.01) -> D
     return reports.usage_metering(events(spark, data_dir), price)
 
 
+def usage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.usage_breakdown(events(spark, data_dir))
+
+
 def recent_events(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     return reports.recent_events(events(spark, data_dir), limit)
 

@@ -61,5 +61,13 @@ def rate_limit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return throttle.rate_limit_decisions(read_table(spark, data_dir, "access_log"))
 
 
+def blocked_ip_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return throttle.blocked_ip_traffic(read_table(spark, data_dir, "access_log"))
+
+
+def probe_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.probe_load(read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "container_stats"))
+
+
 def denied_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     return throttle.denied_by_ip(read_table(spark, data_dir, "access_log"))

@@ -38,7 +38,7 @@ def write_state(events: DataFrame, path: str) -> None:
     from pyspark.sql import functions as F
     df = events if "created_date" in events.columns else events.withColumn("created_date", F.to_date("created_at"))
     cols = [f.name for f in schemas.EVENTS_LOG.fields if f.name in df.columns] + ["created_date"]
-    extra = [c for c in df.columns if c not in cols and c not in ("raw_ok",)]
+    extra = [c for c in df.columns if c not in cols]
     df.select(*cols, *extra).write.mode("errorifexists").partitionBy(*LOG_PARTITIONS).parquet(path)
 
 

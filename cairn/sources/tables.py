@@ -48,8 +48,7 @@ def distinct_requests(requests: DataFrame, partitions: int | None = None) -> Dat
 def scan_events(spark: SparkSession, path: str, since=None, until=None, partitioned: bool = False) -> DataFrame:
     """Read the stored event log with its declared schema.
 
-    Adds ``created_date`` (UTC date of ``created_at``) and ``raw_ok`` (the stored
-    document is one well-formed JSON object).  A log written by
+    Adds ``created_date`` (UTC date of ``created_at``).  A log written by
     :func:`cairn.sources.sinks.write_event_log` is partitioned by
     ``created_date`` (``partitioned=True``); a time range then prunes whole
     partitions, and the ``created_at`` bound is also pushed to the Parquet row
@@ -66,7 +65,7 @@ def scan_events(spark: SparkSession, path: str, since=None, until=None, partitio
     if until is not None:
         until_ts = F.lit(until).cast("timestamp")
         df = df.filter((F.col("created_date") <= F.to_date(until_ts)) & (F.col("created_at") < until_ts))
-    return df.withColumn("raw_ok", raw_document_ok(F.col("raw_event_data")))
+    return df
 
 
 def raw_document_ok(text: Column) -> Column:

@@ -102,7 +102,7 @@ def streamed_decisions(access_log: DataFrame, rules=throttle.RULES) -> DataFrame
 
     Unlimited and exempt requests need no state and pass at once.
     """
-    others = throttle.unlimited_decisions(throttle.with_rules(access_log, rules)).drop("rule")
+    others = throttle.unlimited_decisions(throttle.with_rules(access_log, rules)).drop("rule", "path")
     # The condition also reads ts: Spark would move a filter on the path below the watermark, which must see every request.
     limited = F.when(F.col("ts").isNotNull(), F.col("rule")).isNotNull()
     decided = (throttle.with_rules(access_log.withWatermark("ts", LATENESS), rules).where(limited)

@@ -24,6 +24,11 @@ CASES = [
     ("erase_visitors", maintenance_jobs.erase_visitors, maintenance.ERASE_VISITORS_SQL),
     ("pseudonymize_ips", maintenance_jobs.pseudonymize_ips, maintenance.PSEUDONYMIZE_IPS_SQL),
     ("privacy_maintenance", maintenance_jobs.privacy_maintenance, maintenance.PRIVACY_MAINTENANCE_SQL),
+    ("erasure_report", maintenance_jobs.erasure_report, maintenance.ERASURE_REPORT_SQL),
+    ("retention_report", maintenance_jobs.retention_report, maintenance.RETENTION_REPORT_SQL),
+    ("remove_retries", maintenance_jobs.remove_retries, maintenance.REMOVE_RETRIES_SQL),
+    ("reattribute_events", maintenance_jobs.reattribute_events, maintenance.REATTRIBUTE_EVENTS_SQL),
+    ("probe_load", telemetry_jobs.probe_load, telemetry.PROBE_LOAD_SQL),
     ("attach_tenant_config", report_jobs.attach_tenant_config, maintenance.ATTACH_TENANT_CONFIG_SQL),
     ("validate_tenants", report_jobs.validate_tenants, maintenance.VALIDATE_TENANTS_SQL),
     ("select_pending", export_jobs.select_pending, export.SELECT_PENDING_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("attribution_rate", report_jobs.attribution_rate, reports.ATTRIBUTION_RATE_SQL),
     ("export_backlog_health", report_jobs.export_backlog_health, reports.EXPORT_BACKLOG_HEALTH_SQL),
     ("usage_metering", report_jobs.usage_metering, reports.USAGE_METERING_SQL),
+    ("usage_breakdown", report_jobs.usage_breakdown, reports.USAGE_BREAKDOWN_SQL),
     ("recent_events", report_jobs.recent_events, reports.RECENT_EVENTS_SQL),
     ("filter_events", report_jobs.filter_events, reports.FILTER_EVENTS_SQL),
     ("unattributed_events", report_jobs.unattributed_events, reports.UNATTRIBUTED_EVENTS_SQL),

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cairn.operators.sequence import numbered_within, runs_by_gap
+from cairn.operators.sequence import last_known, numbered_within, runs_by_gap
 
 
 def test_numbering_with_hot_and_null_keys(spark):
@@ -51,3 +51,15 @@ def test_runs_by_gap_with_a_hot_key(spark):
         got = runs_by_gap(rows, ["k"], "ts", gap, partitions=partitions)
         assert {r["id"]: r["run"] for r in got.collect()} == want
     assert max(want.values()) > 500
+
+
+def test_last_known_values_with_a_hot_key(spark):
+    rows = spark.range(12_000).select(
+        F.when(F.col("id") % 3 < 2, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 40).cast("string")).alias("k"),
+        F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(10**9))).alias("ts"), "id", F.when(F.col("id") % 997 == 1, F.col("id")).alias("v"))
+    last, want = {}, {}
+    for r in sorted(rows.collect(), key=lambda r: r.ts):
+        last[r.k] = last.get(r.k) if r.v is None else r.v
+        want[r.id] = last[r.k]
+    for partitions in (1, 8):
+        assert {r["id"]: r["v"] for r in last_known(rows, ["k"], "ts", ["v"], partitions).collect()} == want
