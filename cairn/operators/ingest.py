@@ -96,42 +96,37 @@ def _child_time(ch: Column) -> Column:
     return F.when(F.coalesce(own, F.lit(False)), _child_fields(ch)[1]).otherwise(F.col("event_time_text"))
 
 
-def _embedded_children(df_red: Column) -> Column:
-    """Children as the wrapper document embeds them: stripped type, own time, redacted payload."""
-    return F.transform(F.col("_events"), lambda ch, i: F.struct(
-        _child_fields(ch)[0].alias("eventType"),
-        _child_fields(ch)[1].alias("timestamp"),
-        F.try_parse_json(F.element_at(df_red, i + 3)).alias("eventData"),
-    ))
+def _document(fields: list, texts: dict) -> Column:
+    """JSON text of an object: ``fields`` as values and ``texts``, which hold JSON already; nulls are written."""
+    head = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    parts = [F.substr(head, F.lit(1), F.length(head) - 1)]
+    for key, text in texts.items():
+        parts += [F.lit(f',"{key}":'), F.coalesce(text, F.lit("null"))]
+    return F.concat(*parts, F.lit("}"))
 
 
-_NO_NULL_DROP = {"ignoreNullFields": "false"}
+def _embedded_children(red: Column) -> Column:
+    """Children as the wrapper document embeds them: stripped type, own time, redacted payload."""
+    child = lambda ch, i: _document([_child_fields(ch)[0].alias("eventType"), _child_fields(ch)[1].alias("timestamp")],
+                                    {"eventData": F.element_at(red, i + 3)})
+    return F.concat(F.lit("["), F.array_join(F.transform(F.col("_events"), child), ","), F.lit("]"))
 
 
 def _wrapper_document() -> Column:
     c = F.col
-    doc = F.struct(
-        c("event_type").alias("eventType"), c("session_id").alias("sessionId"),
-        c("visitor_id").alias("visitorId"), c("site_id").alias("siteId"),
-        c("event_time_text").alias("timestamp"), c("url").alias("url"), c("path").alias("path"),
-        F.when(c("_events").isNotNull(), _embedded_children(c("_red"))).alias("events"),
-        F.try_parse_json(F.element_at(c("_red"), 1)).alias("eventData"),
-        F.try_parse_json(F.element_at(c("_red"), 2)).alias("batchMetadata"),
-    )
-    return F.to_json(doc, _NO_NULL_DROP)
+    return _document(
+        [c("event_type").alias("eventType"), c("session_id").alias("sessionId"), c("visitor_id").alias("visitorId"), c("site_id").alias("siteId"),
+         c("event_time_text").alias("timestamp"), c("url").alias("url"), c("path").alias("path")],
+        {"events": _embedded_children(c("_red")), "eventData": F.element_at(c("_red"), 1), "batchMetadata": F.element_at(c("_red"), 2)})
 
 
 def _child_document(ch: Column, i: Column) -> Column:
     c = F.col
-    ctype = _child_fields(ch)[0]
-    doc = F.struct(
-        ctype.alias("eventType"), c("session_id").alias("sessionId"), c("visitor_id").alias("visitorId"),
-        c("site_id").alias("siteId"), _child_time(ch).alias("timestamp"),
-        c("url").alias("url"), c("path").alias("path"),
-        F.try_parse_json(F.element_at(c("_red"), i + 3)).alias("eventData"),
-        *[F.lit(None).cast("string").alias(k) for k in UNDECLARED_CHILD_KEYS],
-    )
-    return F.to_json(doc, _NO_NULL_DROP)
+    return _document(
+        [_child_fields(ch)[0].alias("eventType"), c("session_id").alias("sessionId"), c("visitor_id").alias("visitorId"), c("site_id").alias("siteId"),
+         _child_time(ch).alias("timestamp"), c("url").alias("url"), c("path").alias("path"),
+         *[F.lit(None).cast("string").alias(k) for k in UNDECLARED_CHILD_KEYS]],
+        {"eventData": F.element_at(c("_red"), i + 3)})
 
 
 def explode_rows(prepared: DataFrame) -> DataFrame:
