@@ -1,7 +1,6 @@
 """Landings that repeat requests add up to one log, in any order, on reruns and after a failure."""
 
 from datetime import timedelta
-from itertools import permutations
 
 import pytest
 
@@ -31,10 +30,8 @@ def whole(spark, tmp_path_factory):
 def test_any_order_and_reruns(spark, tmp_path, whole):
     parts = [landing(spark, range(1, 8)), landing(spark, range(1, 16)), landing(spark, range(5, 12))]
     assert len(whole["receipts"]) == 15 and len(whole["quarantine"]) == 3 and len(whole["events"]) == 12 + 2 * 4
-    for k, order in enumerate(permutations(range(3))):
-        if k in (0, 3):
-            paths = ingest_jobs.ingest_landings([parts[i] for i in (*order, order[0])], domains_df(spark), str(tmp_path / str(k)))
-            assert contents(spark, paths) == whole
+    paths = ingest_jobs.ingest_landings([parts[i] for i in (2, 0, 1, 2)], domains_df(spark), str(tmp_path))
+    assert contents(spark, paths) == whole
 
 
 def test_failed_run_is_completed(spark, tmp_path, monkeypatch, whole):

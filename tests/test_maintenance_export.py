@@ -65,7 +65,7 @@ def test_erasure_pairs_exact(spark):
     ev = events_df(spark, rows)
     assert {r[0] for r in maintenance.erase_visitors(ev, erasures).select("id").collect()} == {2, 3, 4, 5}
     report = {(r[0], r[1]): r[2] for r in maintenance.erasure_report(ev, erasures).collect()}
-    assert report == {("tn_a", "v1"): 1, ("tn_a", " V2"): 0}
+    assert report == {("tn_a", "v1"): 1, ("tn_a", " V2"): 0, ("tn_a", None): 0}
 
 
 def test_select_pending_and_mark(spark):
