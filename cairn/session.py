@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC for date_trunc/date_format, the last value of
-# a repeated JSON key (as the collector's JSON decoder keeps it).
+# a repeated JSON key (as the collector's JSON decoder keeps it), and streaming
+# state off-heap in RocksDB, which the rate limiter's keyed state needs.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Settings suited to the event log at scale; applied only by build_session.
@@ -20,9 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming state (one key per ingested request) lives off-heap in RocksDB.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
