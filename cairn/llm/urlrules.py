@@ -74,7 +74,7 @@ def _longest(stack: list, path: str):
     return best
 
 
-def _sweep(default: str, id_type: pa.DataType):
+def _sweep(default: str):
     def run(batches):
         stack = []  # (key, host, {path: verdict}, path lengths, longest first) of each rule host around the current key
         place = None
@@ -98,7 +98,7 @@ def _sweep(default: str, id_type: pa.DataType):
                     sizes.append(len(path))
                     sizes.sort(reverse=True)
             cols = list(zip(*out)) or [()] * 5
-            yield pa.record_batch([pa.array(cols[0], id_type), *(pa.array(c, pa.string()) for c in cols[1:])],
+            yield pa.record_batch([pa.array(cols[0], batch.schema.field("id").type), *(pa.array(c, pa.string()) for c in cols[1:])],
                                   names=["id", "host", "path", "rule", "verdict"])
     return run
 
@@ -127,9 +127,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     both = known.union(urls)
     dealt = bound_batches(both).mapInArrow(_dealt(_range_bounds(urls, ranges)), T.StructType([*both.schema.fields, T.StructField("range", T.IntegerType())]))
     swept = dealt.drop("spread").repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "key", "is_page")
-    from pyspark.sql.pandas.types import to_arrow_type
     schema = T.StructType([T.StructField("id", id_type), *(T.StructField(c, T.StringType()) for c in ("host", "path", "rule", "verdict"))])
-    return swept.mapInArrow(_sweep(default, to_arrow_type(id_type)), schema).withColumnRenamed("id", id_col)
+    return swept.mapInArrow(_sweep(default), schema).withColumnRenamed("id", id_col)
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
