@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ FLUSH = 1 << 20
 BLOCK_DOCS = 2048   # most documents of a group that one task compares with as many others
 ORDERS = 3          # n-gram orders tried before single shingles
 PARTS = 4           # fragments of the n-gram order in which overlaps are counted
+CHUNK = 1 << 19     # shingles that a task sorts before it sends them on
+CHUNK_DOCS = (1 << 16) - 1
 
 
 def shingle_sets(texts, width: int):
@@ -37,6 +40,128 @@ def shingle_sets(texts, width: int):
         yield row, both & np.uint64((1 << BITS) - 1), cuts
 
 
+def _sent_shingles(width: int, buckets: int):
+    """Shingles by fragment of the n-gram order, each with its text's number in the chunk.
+
+    A shingle that several texts of the chunk have is sent once, as number 0,
+    and counted for its texts here.  Each chunk also sends its texts' keys.
+    """
+
+    def flush(chunk, keys, sets, owners):
+        keys, value, owner = map(np.concatenate, (keys, sets, owners))
+        order = np.argsort(value, kind="stable")
+        value, owner = value[order], owner[order]
+        at = A.runs(value)
+        alone = np.diff(at) == 1
+        shared = owner[np.repeat(~alone, np.diff(at))]
+        size, known = (np.bincount(x, minlength=len(keys)) for x in (owner, shared))
+        value, owner = value[at[:-1]], np.where(alone, owner[at[:-1]] + 1, 0).astype(np.uint16)
+        rows = [*bucket_rows(bucket_of(value << np.uint64(64 - BITS), buckets), 1, value, owner)]
+        rows.append((chunk % buckets, 0, np.stack([keys, size, known]).tobytes()))
+        bucket, kind, data = zip(*rows)
+        return pa.record_batch([pa.array(bucket, pa.int32()), pa.array([chunk] * len(rows), pa.int64()),
+                                pa.array(kind, pa.int32()), pa.array(data, pa.binary())],
+                               names=["bucket", "chunk", "kind", "data"])
+
+    def run(batches):
+        chunk = TaskContext.get().partitionId() << 32
+        keys, sets, owners, docs, size = [], [], [], 0, 0
+        for batch in batches:
+            every = batch["_key"].to_numpy(zero_copy_only=False)
+            for row, values, cuts in shingle_sets(batch["text"], width):
+                for lo in range(0, len(cuts) - 1, CHUNK_DOCS):
+                    part = cuts[lo:lo + CHUNK_DOCS + 1]
+                    if docs and (docs + len(part) - 1 > CHUNK_DOCS or size > CHUNK):
+                        yield flush(chunk, keys, sets, owners)
+                        chunk, keys, sets, owners, docs, size = chunk + 1, [], [], [], 0, 0
+                    keys.append(every[row + lo:row + lo + len(part) - 1])
+                    sets.append(values[part[0]:part[-1]])
+                    owners.append(docs + np.repeat(np.arange(len(part) - 1), np.diff(part)))
+                    docs, size = docs + len(part) - 1, size + int(part[-1] - part[0])
+        if docs:
+            yield flush(chunk, keys, sets, owners)
+
+    return run
+
+
+def _partial_counts(batches):
+    """For each chunk, how many shingles of this fragment each text shares with any other text."""
+
+    def counted(held):
+        lists = [(chunk, *read_columns(data, np.uint64, np.uint16)) for chunk, data in held]
+        values = np.sort(np.concatenate([x[1] for x in lists]))
+        shared = np.concatenate([values[1:][values[1:] == values[:-1]], *(v[o == 0] for _, v, o in lists)])
+        shared = np.append(np.unique(shared), np.uint64(1 << BITS))
+        out = []
+        for chunk, value, owner in lists:
+            both = (owner > 0) & (shared[np.searchsorted(shared, value)] == value)
+            text, n = np.unique(owner[both], return_counts=True)
+            if len(text):
+                out.append((chunk, 1, len(text).to_bytes(8, "little") + A.pack(text - np.uint16(1)) + A.pack(n.astype(np.uint32))))
+        return out
+
+    def sent(rows):
+        chunk, kind, data = zip(*rows) if rows else ((), (), ())
+        return pa.record_batch([pa.array(chunk, pa.int64()), pa.array(kind, pa.int32()), pa.array(data, pa.binary())],
+                               names=["chunk", "kind", "data"])
+
+    now, held = None, []
+    for batch in batches:
+        for bucket, chunk, kind, data in zip(*(batch[c].to_pylist() for c in ("bucket", "chunk", "kind", "data"))):
+            if bucket != now and held:
+                yield sent(counted(held))
+                held = []
+            now = bucket
+            if kind:
+                held.append((chunk, data))
+            else:
+                yield sent([(chunk, 0, data)])
+    if held:
+        yield sent(counted(held))
+
+
+def _summed_counts(percent: int):
+    """Keys of the texts whose counts, summed over the fragments, reach the threshold."""
+
+    def reached(known):
+        keys, size, shared = known
+        return pa.record_batch([pa.array(keys[(size > 0) & (100 * shared >= percent * size)])], names=["_key"])
+
+    def run(batches):
+        now, known = None, None
+        for batch in batches:
+            for chunk, kind, data in zip(*(batch[c].to_pylist() for c in ("chunk", "kind", "data"))):
+                if chunk != now:
+                    if known is not None:
+                        yield reached(known)
+                    now, known = chunk, np.frombuffer(data, np.int64).reshape(3, -1).copy()
+                else:
+                    n = int.from_bytes(data[:8], "little")
+                    known[2, A.unpack(data[8:8 + 2 * n], np.uint16)] += A.unpack(data[8 + 2 * n:], np.uint32)
+        if known is not None:
+            yield reached(known)
+
+    return run
+
+
+def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows (_key, text) of ``texts`` that can link at all, stored.
+
+    A linked text has ``percent`` of its shingles in common with one other, so
+    at least as many occur in other texts.  The global n-gram order is cut
+    into fragments; each counts the shared shingles of every text on its own,
+    and the counts are summed per text.  ``texts`` has to be a stored table: a
+    repeated task must see its rows in the same order.
+    """
+    buckets = bucket_count(texts, F.length("text"), 64 << 20)
+    counts = (texts.mapInArrow(_sent_shingles(width, buckets), "bucket int, chunk long, kind int, data binary")
+              .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+              .mapInArrow(_partial_counts, "chunk long, kind int, data binary"))
+    keys = (counts.repartition("chunk").sortWithinPartitions("chunk", "kind")
+            .mapInArrow(_summed_counts(percent), "_key long"))
+    return saved(texts.join(keys.hint("merge"), "_key", "left_semi"), "jaccard")
+
+
 def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int):
     """(signature, text) pairs such that any two linked sets have one in common.
 
@@ -220,8 +345,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a-z) have a Jaccard similarity of at least ``percent`` / 100; the join
     loses no link.  ``component_id`` is the smallest id reachable by links.
 
-    The global n-gram order is cut into fragments.  Linked sets agree on some
-    fragment, so fragments are matched on their own, and each task forwards
+    Documents with too many shingles of their own are set aside first (see
+    ``linkable``, also for what it asks of ``docs``).  The n-gram order of the
+    rest is cut into fragments.  Linked sets agree on some fragment, so
+    fragments are matched on their own, and each task forwards
     one document per distinct fragment: a group of copies never meets in one
     place there.  Documents that agree on any fragment form candidate groups;
     their sets are then compared, overlaps counted per fragment and summed,
@@ -234,8 +361,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     bound_batches(docs)
     rows = keyed(docs.select(id_col, text_col), id_col, text_col)
-    texts = rows.select("_key", F.col(text_col).alias("text"))
-    buckets = bucket_count(docs, F.length(text_col), 256 << 20)
+    texts = linkable(rows.select("_key", F.col(text_col).alias("text")), width, percent)
+    buckets = bucket_count(texts, F.length("text"), 256 << 20)
     candidates = (dealt(texts.mapInArrow(_fragments(width, percent, buckets), PACKED), buckets)
                   .mapInArrow(_candidates, "a long, b long"))
     groups = components(candidates, "jaccard")

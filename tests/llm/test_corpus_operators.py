@@ -49,6 +49,38 @@ def test_jaccard_groups(spark, odd_docs):
     assert got == {(5, 2), (2, 2), (9, 2), (1, 1), (7, 7), (3, 3), (4, 4), (6, 6), (8, 6), (None, None)}
 
 
+def edited_copies():
+    """Texts with copies that differ in more and more words, around the threshold, beside a passage that all share."""
+    rng, rows = random.Random(5), []
+    shared = invented(1, 60, seed=7)[0]
+    for text in invented(12, 150, seed=6):
+        rows.append(text + " " + shared)
+        for edits in (0, 1, 3, 5, 7, 9, 12):
+            words = rows[-1].split()
+            for at in rng.sample(range(len(words)), edits):
+                words[at] = f"new{rng.randrange(10**6)}"
+            rows.append(" ".join(words))
+    return [*rows, *rows[:3], "", None, "two words", "Two  Words", "a b c d e", "a b c d e f", *["same five words all over"] * 40]
+
+
+@pytest.mark.parametrize("width,percent", [(5, 80), (3, 90), (2, 50)])
+def test_jaccard_groups_equal_all_pairs(spark, width, percent):
+    texts = edited_copies()
+    sets = []
+    for text in texts:
+        words = WORDS.findall((text or "").lower())
+        sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_groups(docs, width=width, percent=percent).collect()}
+    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
 def test_encoding_equals_the_library():
     from sentencepiece import SentencePieceProcessor
 
