@@ -14,7 +14,8 @@ from cairn.llm.packed import bucket_of, bucket_rows, packed_batch, read_columns
 
 BITS = 44           # of a shingle hash; the bits above hold the text's number within a slice
 FLUSH = 1 << 20
-BLOCK_DOCS = 2048   # most documents of a group that one task compares with as many others
+BLOCK_DOCS = 2048   # documents of a group that one task compares with as many others, or
+BLOCK_CHARS = 8 << 20  # as many as have so much text
 ORDERS = 3          # n-gram orders tried before single shingles
 PARTS = 4           # fragments of the n-gram order in which overlaps are counted
 CHUNK = 1 << 19     # shingles that a task sorts before it sends them on
@@ -145,7 +146,7 @@ def _summed_counts(percent: int):
 
 
 def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The rows (_key, text) of ``texts`` that can link at all, stored.
+    """The rows (_key, text) of ``texts`` that can link at all, stored, with the size of each text.
 
     A linked text has ``percent`` of its shingles in common with one other, so
     at least as many occur in other texts.  The global n-gram order is cut
@@ -159,7 +160,7 @@ def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
               .mapInArrow(_partial_counts, "chunk long, kind int, data binary"))
     keys = (counts.repartition("chunk").sortWithinPartitions("chunk", "kind")
             .mapInArrow(_summed_counts(percent), "_key long"))
-    return saved(texts.join(keys.hint("merge"), "_key", "left_semi"), "jaccard")
+    return saved(texts.join(keys.hint("merge"), "_key", "left_semi").withColumn("size", F.length("text")), "jaccard")
 
 
 def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int):
@@ -295,22 +296,26 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """
     size = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
-    _, flat = np.unique(flat, return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), size)
-    part = flat * PARTS // (flat.max() + 1)
+    common = np.sort(flat)
+    common = np.append(np.unique(common[1:][common[1:] == common[:-1]]), np.uint64(1 << BITS))
+    place = np.searchsorted(common, flat).astype(np.int32)
+    both = common[place] == flat  # the others are in one set only and add to no overlap
+    flat, owner = place[both], np.repeat(np.arange(len(sets), dtype=np.int32), size)[both]
+    shared = np.bincount(owner, minlength=len(sets))
+    part = flat // -(-len(common) // PARTS)
     pieces = []
     for p in range(PARTS):  # the n-gram order, cut into fragments
         own = part == p
         pieces.append((flat[own], np.concatenate([[0], np.cumsum(np.bincount(owner[own], minlength=len(sets)))])))
-    mark, left, edges = np.zeros(flat.max() + 1, bool), np.arange(len(sets)), []
+    mark, left, edges = np.zeros(len(common), bool), np.arange(len(sets)), []
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             one = queue.pop()
             need = -(-percent * (size[one] + size[left]) // (100 + percent))
-            near = left[np.minimum(size[one], size[left]) >= need]
+            near = left[np.minimum(shared[one], shared[left]) >= need]
             need = -(-percent * (size[one] + size[near]) // (100 + percent))
-            total, rest = np.zeros(len(near), np.int64), size[near].copy()
+            total, rest = np.zeros(len(near), np.int64), shared[near]
             for values, cuts in pieces:
                 mark[values[cuts[one]:cuts[one + 1]]] = True
                 n = cuts[near + 1] - cuts[near]
@@ -366,7 +371,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = (dealt(texts.mapInArrow(_fragments(width, percent, buckets), PACKED), buckets)
                   .mapInArrow(_candidates, "a long, b long"))
     groups = components(candidates, "jaccard")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_CHARS)).cast("int")
+    blocks = (groups.join(texts.select(F.col("_key").alias("node"), "size"), "node")
+              .groupBy("component").agg(needed.alias("blocks")))
     groups = saved(groups.join(blocks, "component")
                    .select(F.col("node").alias("_key"), F.col("component").alias("grp"), "blocks"), "jaccard")
     own = F.pmod(F.xxhash64("_key"), "blocks").cast("int")
