@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import bound_batches, schema_with
+from cairn.llm.frames import bound_batches, replaced, schema_with
 
 # Letters, digits and everything outside ASCII.
 WORD = np.zeros(256, bool)
@@ -160,11 +160,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
     The benchmark is read in blocks of bounded size, with one pass over the
     documents for each.  Null texts and items without words leak nothing.
-    Repeated rows each stay; extra columns pass through.
+    Repeated rows each stay.  A column that is already named ``leaks`` is
+    replaced, others pass through.
     """
     spark = bound_batches(docs).sparkSession
     items = benchmark.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text is not null")
     blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES))
+    docs = replaced(docs, "leaks")
     names = docs.columns
     at_text = names.index(text_col)
     flat = docs.toDF(*[f"c{i}" for i in range(len(names))]).withColumn("leaks", F.lit(None).cast(LEAK))

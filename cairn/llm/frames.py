@@ -41,6 +41,19 @@ def schema_with(df: DataFrame, more: str) -> T.StructType:
     return T.StructType([*df.schema.fields, *T.StructType.fromDDL(more).fields])
 
 
+def replaced(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` without columns of these names, in any case, to make room for results that are named so."""
+    taken = {n.lower() for n in names}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it differ from every column of ``df``."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = "_" + name
+    return name
+
+
 def bound_batches(df: DataFrame) -> DataFrame:
     """Hand Python at most a few MB of rows at a time, however long the texts are."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
+from cairn.llm.embeddings import roots
 from cairn.llm.frames import PACKED, bound_batches, bucket_count, components, dealt, keyed, saved
 from cairn.llm.packed import bucket_of, bucket_rows, packed_batch, read_columns
 
@@ -56,9 +57,11 @@ def _sent_shingles(width: int, buckets: int):
         alone = np.diff(at) == 1
         shared = owner[np.repeat(~alone, np.diff(at))]
         size, known = (np.bincount(x, minlength=len(keys)) for x in (owner, shared))
+        least = np.zeros(len(keys), np.int64)
+        least[owner[::-1]] = value[::-1]
         value, owner = value[at[:-1]], np.where(alone, owner[at[:-1]] + 1, 0).astype(np.uint16)
         rows = [*bucket_rows(bucket_of(value << np.uint64(64 - BITS), buckets), 1, value, owner)]
-        rows.append((chunk % buckets, 0, np.stack([keys, size, known]).tobytes()))
+        rows.append((chunk % buckets, 0, np.stack([keys, size, known, least]).tobytes()))
         bucket, kind, data = zip(*rows)
         return pa.record_batch([pa.array(bucket, pa.int32()), pa.array([chunk] * len(rows), pa.int64()),
                                 pa.array(kind, pa.int32()), pa.array(data, pa.binary())],
@@ -122,11 +125,12 @@ def _partial_counts(batches):
 
 
 def _summed_counts(percent: int):
-    """Keys of the texts whose counts, summed over the fragments, reach the threshold."""
+    """Keys and least shingles of the texts whose counts, summed over the fragments, reach the threshold."""
 
     def reached(known):
-        keys, size, shared = known
-        return pa.record_batch([pa.array(keys[(size > 0) & (100 * shared >= percent * size)])], names=["_key"])
+        keys, size, shared, least = known
+        kept = (size > 0) & (100 * shared >= percent * size)
+        return pa.record_batch([pa.array(keys[kept]), pa.array(least[kept])], names=["_key", "least"])
 
     def run(batches):
         now, known = None, None
@@ -135,7 +139,7 @@ def _summed_counts(percent: int):
                 if chunk != now:
                     if known is not None:
                         yield reached(known)
-                    now, known = chunk, np.frombuffer(data, np.int64).reshape(3, -1).copy()
+                    now, known = chunk, np.frombuffer(data, np.int64).reshape(4, -1).copy()
                 else:
                     n = int.from_bytes(data[:8], "little")
                     known[2, A.unpack(data[8:8 + 2 * n], np.uint16)] += A.unpack(data[8 + 2 * n:], np.uint32)
@@ -153,14 +157,20 @@ def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
     into fragments; each counts the shared shingles of every text on its own,
     and the counts are summed per text.  ``texts`` has to be a stored table: a
     repeated task must see its rows in the same order.
+
+    The result is stored by each text's least shingle, which near copies mostly
+    share, so that later tasks meet them together; where one such group is
+    large, it is spread over several files.
     """
     buckets = bucket_count(texts, F.length("text"), 64 << 20)
     counts = (texts.mapInArrow(_sent_shingles(width, buckets), "bucket int, chunk long, kind int, data binary")
               .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
               .mapInArrow(_partial_counts, "chunk long, kind int, data binary"))
     keys = (counts.repartition("chunk").sortWithinPartitions("chunk", "kind")
-            .mapInArrow(_summed_counts(percent), "_key long"))
-    return saved(texts.join(keys.hint("merge"), "_key", "left_semi").withColumn("size", F.length("text")), "jaccard")
+            .mapInArrow(_summed_counts(percent), "_key long, least long")
+            .groupBy("_key").agg(F.min("least").alias("least")))
+    kept = texts.join(keys.hint("merge"), "_key").withColumn("size", F.length("text"))
+    return saved(kept.hint("rebalance", F.col("least")).sortWithinPartitions("least").select("_key", "text", "size"), "jaccard")
 
 
 def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int):
@@ -206,14 +216,19 @@ def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int):
     return tuple(map(np.concatenate, zip(*out)))
 
 
-def _star(signature, key):
-    """Sorted distinct signatures with their least key, and (key, least key) edges of the others."""
-    order = np.lexsort((key, signature))
-    signature, key = signature[order], key[order]
+def _groups(signature, key):
+    """Sorted distinct signatures with the least key of their group, and an edge to that key from each other member.
+
+    Keys that share a signature, directly or through others, are one group.
+    """
+    keys, node = np.unique(key, return_inverse=True)
+    order = np.argsort(signature, kind="stable")
+    signature, node = signature[order], node[order]
     cuts = A.runs(signature)
-    hub = np.repeat(key[cuts[:-1]], np.diff(cuts))
-    other = key != hub
-    return signature[cuts[:-1]], key[cuts[:-1]], np.unique(np.stack([key[other], hub[other]]), axis=1)
+    one = node[cuts[:-1]]
+    root = roots(len(keys), node, np.repeat(one, np.diff(cuts)))
+    other = np.flatnonzero(root != np.arange(len(keys)))
+    return signature[cuts[:-1]], keys[root[one]], np.stack([keys[other], keys[root[other]]])
 
 
 def _fragments(width: int, percent: int, buckets: int):
@@ -221,7 +236,7 @@ def _fragments(width: int, percent: int, buckets: int):
 
     def flush(held):
         if held:
-            signature, key, edges = _star(*map(np.concatenate, zip(*held)))
+            signature, key, edges = _groups(*map(np.concatenate, zip(*held)))
             rows = [*bucket_rows(bucket_of(signature, buckets), 0, signature, key)]
             if edges.size:
                 rows.append((int(edges[0, 0] % buckets), 1, edges.tobytes()))
@@ -248,20 +263,20 @@ def _edge_batch(edges):
 
 
 def _candidates(batches):
-    """Edges from every document to the least one with the same signature."""
+    """Edges that join documents with a common signature in this bucket, at most one for each document."""
     now, held = None, []
     for batch in batches:
         for bucket, kind, data in zip(*(batch[c].to_pylist() for c in ("bucket", "kind", "data"))):
             if bucket != now:
                 if held:
-                    yield _edge_batch(_star(*map(np.concatenate, zip(*held)))[2])
+                    yield _edge_batch(_groups(*map(np.concatenate, zip(*held)))[2])
                 now, held = bucket, []
             if kind == 0:
                 held.append(read_columns(data, np.uint64, np.int64))
             else:
                 yield _edge_batch(np.frombuffer(data, np.int64).reshape(2, -1))
     if held:
-        yield _edge_batch(_star(*map(np.concatenate, zip(*held)))[2])
+        yield _edge_batch(_groups(*map(np.concatenate, zip(*held)))[2])
 
 
 def _packed_sets(width: int):
@@ -354,7 +369,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``linkable``, also for what it asks of ``docs``).  The n-gram order of the
     rest is cut into fragments.  Linked sets agree on some fragment, so
     fragments are matched on their own, and each task forwards
-    one document per distinct fragment: a group of copies never meets in one
+    one document per group that it knows: a group of copies never meets in one
     place there.  Documents that agree on any fragment form candidate groups;
     their sets are then compared, overlaps counted per fragment and summed,
     only until every document is reached.  Large groups are dealt out in

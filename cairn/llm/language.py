@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import bound_batches, schema_with
+from cairn.llm.frames import bound_batches, replaced, schema_with
 from cairn.llm.training import Adam, held_out, sigmoid
 
 SPAN = 24              # bytes read in one go; longer words continue in a fresh span
@@ -170,8 +170,10 @@ def label(docs: DataFrame, model: tuple[dict, list[str]] | None, text_col: str =
 
     The network starts afresh at every word, so each distinct word is read
     once per task.  A text that is null or has no letter is ``und`` with score
-    0, as is every text without a model.  Extra columns pass through.
+    0, as is every text without a model.  Repeated rows each stay.  Columns
+    already named ``lang_pred`` or ``score`` are replaced, others pass through.
     """
+    docs = replaced(docs, "lang_pred", "score")
     names = docs.columns
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import bound_batches, schema_with
+from cairn.llm.frames import bound_batches, replaced, schema_with
 from cairn.llm.training import Adam, held_out, sigmoid
 
 PASSAGE = 256  # bytes
@@ -124,10 +124,12 @@ def score(docs: DataFrame, model: dict | None, text_col: str = "text") -> DataFr
     """Add ``score`` in 0 to 1, higher where label 1 is likelier; 0.5 everywhere without a model.
 
     Every passage of the whole text counts; null and empty texts are scored as
-    one passage without content.  Extra columns pass through.
+    one passage without content.  Repeated rows each stay.  A column that is
+    already named ``score`` is replaced, others pass through.
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.5))
+    docs = replaced(docs, "score")
     names = docs.columns
     at = names.index(text_col)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import PACKED, bound_batches, bucket_count, dealt, keyed, saved, schema_with
+from cairn.llm.frames import PACKED, bound_batches, bucket_count, dealt, keyed, replaced, saved, schema_with
 from cairn.llm.packed import bucket_of, bucket_rows, packed_batch, read_columns
 
 FLUSH_WORDS = 4 << 20
@@ -226,10 +226,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Null text counts as empty.  A null id comes after all others.  Rows with
     one id never remove from each other; exact repeats of a row each stay.
-    Extra columns pass through.
+    Columns already named like the three results are replaced, others pass
+    through.
     """
     block = (width + 1) // 2
-    bound_batches(docs)
+    docs = replaced(bound_batches(docs), "kept_text", "n_words", "n_removed")
     rows = keyed(docs, id_col, text_col)
     texts = rows.select("_key", "_rank", F.col(text_col).alias("text"))
     buckets = bucket_count(docs, F.length(text_col), 256 << 20)

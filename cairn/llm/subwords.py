@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
-from cairn.llm.frames import bound_batches, schema_with, shared_tables
+from cairn.llm.frames import bound_batches, replaced, schema_with, shared_tables, unused_name
 
 NONE = np.int32(2**31 - 1)
 SPACE = "▁"
@@ -258,7 +258,7 @@ def model_path(path: str | None = None) -> str:
 
 def _map_column(df: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
     """Add ``target``, computed from each Arrow column ``source``; other columns pass through."""
-    names = [c for c in df.columns if c != target]
+    names = [c for c in df.columns if c.lower() != target.lower()]
     flat = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
     at = names.index(source)
 
@@ -271,57 +271,86 @@ def _map_column(df: DataFrame, source: str, target: str, kind: str, convert) ->
     return bound_batches(flat).mapInArrow(run, schema_with(flat, f"made {kind}")).toDF(*names, target)
 
 
+def _encoding(tables):
+    """A function from a column of texts to their ids."""
+    encoder = Encoder(tables.value)
+
+    def work(texts):
+        out = []
+        for _, buf, bounds in A.text_slices(texts):
+            ids, at = encoder.encode(buf, bounds)
+            out.append(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids)))
+        return pa.concat_arrays(out)
+
+    return work
+
+
+def _decoding(tables):
+    """A function from a column of ids to the texts they stand for."""
+
+    def work(lists):
+        at = np.asarray(lists.offsets, np.int64) if not lists.null_count else \
+            np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))])
+        ids = np.asarray(lists.flatten())
+        out, row = [], 0
+        at = at - at[0]
+        while row < len(lists):
+            stop = max(row + 1, int(np.searchsorted(at, at[row] + A.SLICE_BYTES, "right")) - 1)
+            data, bounds = decode_ids(tables.value, ids[at[row]:at[stop]], at[row:stop + 1] - at[row])
+            part = A.text_rows(data, bounds)
+            try:
+                part.validate(full=True)
+            except pa.ArrowInvalid:
+                raw = data.tobytes()
+                part = pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+            out.append(part)
+            row = stop
+        return pa.concat_arrays(out)
+
+    return work
+
+
 def encode(df: DataFrame, text_col: str = "text", ids_col: str = "ids", model: str | None = None) -> DataFrame:
     """Add ``ids``: the text's piece ids, exactly as the sentencepiece library gives them.
 
     Texts are cut wherever no piece of the vocabulary joins two characters;
     distinct segments are then merged together in rounds.  A null or empty
-    text has no ids.  ``model`` is a BPE model file with byte fallback.
+    text has no ids.  Texts of any length are read whole; repeated rows each
+    stay.  A column that is already named ``ids_col`` is replaced, others pass
+    through.  ``model`` is a BPE model file with byte fallback.
     """
     tables = shared_model(df.sparkSession, model_path(model))
+    return _map_column(df, text_col, ids_col, "array<int>", lambda: _encoding(tables))
 
-    def convert():
-        encoder = Encoder(tables.value)
-
-        def work(texts):
-            out = []
-            for _, buf, bounds in A.text_slices(texts):
-                ids, at = encoder.encode(buf, bounds)
-                out.append(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids)))
-            return pa.concat_arrays(out)
 
-        return work
+def decode(df: DataFrame, ids_col: str = "ids", text_col: str = "decoded", model: str | None = None) -> DataFrame:
+    """Add the text that piece ids stand for; null ids give an empty text, broken UTF-8 the replacement mark.
 
-    return _map_column(df, text_col, ids_col, "array<int>", convert)
+    Repeated rows each stay.  A column that is already named ``text_col`` is
+    replaced, others pass through.
+    """
+    tables = shared_model(df.sparkSession, model_path(model))
+    return _map_column(df, ids_col, text_col, "string", lambda: _decoding(tables))
 
 
-def decode(df: DataFrame, ids_col: str = "ids", text_col: str = "decoded", model: str | None = None) -> DataFrame:
-    """Add the text that piece ids stand for; null ids give an empty text, broken UTF-8 the replacement mark."""
+def round_trip(df: DataFrame, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded",
+               model: str | None = None) -> DataFrame:
+    """``encode`` and then ``decode``, both in one pass of the rows through Python."""
     tables = shared_model(df.sparkSession, model_path(model))
 
     def convert():
-        def work(lists):
-            at = np.asarray(lists.offsets, np.int64) if not lists.null_count else \
-                np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))])
-            ids = np.asarray(lists.flatten())
-            out, row = [], 0
-            at = at - at[0]
-            while row < len(lists):
-                stop = max(row + 1, int(np.searchsorted(at, at[row] + A.SLICE_BYTES, "right")) - 1)
-                data, bounds = decode_ids(tables.value, ids[at[row]:at[stop]], at[row:stop + 1] - at[row])
-                part = A.text_rows(data, bounds)
-                try:
-                    part.validate(full=True)
-                except pa.ArrowInvalid:
-                    raw = data.tobytes()
-                    part = pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
-                out.append(part)
-                row = stop
-            return pa.concat_arrays(out)
+        encoding, decoding = _encoding(tables), _decoding(tables)
+
+        def work(texts):
+            ids = encoding(texts)
+            return pa.StructArray.from_arrays([ids, decoding(ids)], names=["ids", "decoded"])
 
         return work
 
-    return _map_column(df, ids_col, text_col, "string", convert)
+    both = unused_name(df, "both")
+    made = _map_column(df, text_col, both, "struct<ids: array<int>, decoded: string>", convert)
+    return replaced(made, ids_col, decoded_col).select(
+        "*", F.col(f"{both}.ids").alias(ids_col), F.col(f"{both}.decoded").alias(decoded_col)).drop(both)
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import pytest
 from cairn.llm import arrays, decontaminate, embeddings, jaccard, language, licenses, lm, quality, repeats, subwords, warc
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id long, text string, kept_text string"  # one column name clashes with a result's
 
 
 def invented(n, size=130, seed=1):
@@ -188,3 +187,32 @@ def test_scores_learn_from_texts_that_few_documents_have(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     rare = lm.score_documents(docs, docs["doc_id"] >= 0).where("doc_id >= 8000").collect()
     assert len(rare) == 4 and all((r.score - r.base_score) / r.n_tokens > 0.3 for r in rare)
+
+
+def test_results_replace_columns_of_their_names(spark, odd_docs):
+    names = "score", "lang_pred", "leaks", "kept_text", "n_words", "n_removed", "IDS", "decoded"
+    docs = spark.createDataFrame([(*r, *names) for r in odd_docs], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    items = spark.createDataFrame([(1, "never seen words here")], "item_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int")
+    langs = language.fit(docs.withColumn("lang", docs["text"].substr(1, 1)))
+    for made, own in [
+        (quality.score(docs, quality.fit(docs, labels)), ["score"]),
+        (language.label(docs, langs), ["lang_pred", "score"]),
+        (decontaminate.find_leaks(docs, items), ["leaks"]),
+        (repeats.remove_repeats(docs), ["kept_text", "n_words", "n_removed"]),
+        (subwords.encode(docs), ["ids"]),
+        (subwords.round_trip(docs), ["ids", "decoded"]),
+    ]:
+        low = [c.lower() for c in made.columns]
+        assert sorted(low) == sorted(c.lower() for c in docs.columns)
+        rows = made.select("doc_id", *names).collect()
+        assert len(rows) == len(odd_docs)
+        for n in names:
+            assert all((r[n] == n) != (n.lower() in own) for r in rows)
+
+
+def test_round_trip_equals_encoding_then_decoding(spark, odd_docs):
+    docs = spark.createDataFrame([*odd_docs, (10, "é \x00 日本  x")], "doc_id long, text string")
+    want = subwords.decode(subwords.encode(docs)).select("doc_id", "text", "ids", "decoded").collect()
+    got = subwords.round_trip(docs).select("doc_id", "text", "ids", "decoded").collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
