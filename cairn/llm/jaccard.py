@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from cairn.llm import arrays as A
 from cairn.llm.embeddings import roots
-from cairn.llm.frames import PACKED, bound_batches, bucket_count, components, dealt, keyed, saved
+from cairn.llm.frames import PACKED, bound_batches, bucket_count, components, dealt, keyed, saved, shared_tables
 from cairn.llm.packed import bucket_of, bucket_rows, packed_batch, read_columns
 
 BITS = 44           # of a shingle hash; the bits above hold the text's number within a slice
 FLUSH = 1 << 20
 BLOCK_DOCS = 2048   # documents of a group that one task compares with as many others, or
 BLOCK_CHARS = 8 << 20  # as many as have so much text
-ORDERS = 3          # n-gram orders tried before single shingles
 PARTS = 4           # fragments of the n-gram order in which overlaps are counted
 CHUNK = 1 << 19     # shingles that a task sorts before it sends them on
 CHUNK_DOCS = (1 << 16) - 1
@@ -149,6 +148,24 @@ def _summed_counts(percent: int):
     return run
 
 
+def likely(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose key is in ``keys``, and a few others: most others need not travel to a join."""
+    bits = 1 << min(27, max(15, (16 * keys.count()).bit_length()))
+    place = F.expr(f"(_key & {bits - 1}L) + 1")
+    rows = keys.select(place.alias("place")).selectExpr("bitmap_bucket_number(place) part", "bitmap_bit_position(place) bit")
+    known = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, data in rows.groupBy("part").agg(F.expr("bitmap_construct_agg(bit)")).collect():  # 16 MB at most
+        known[part - 1] = np.frombuffer(data, np.uint8)
+    known = shared_tables(texts.sparkSession, {"bits": known.ravel()})
+
+    def run(batches):
+        for batch in batches:
+            place = batch["_key"].to_numpy(zero_copy_only=False) & (bits - 1)
+            yield batch.filter(pa.array((known.value["bits"][place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows (_key, text) of ``texts`` that can link at all, stored, with the size of each text.
 
@@ -166,56 +183,13 @@ def linkable(texts: DataFrame, width: int, percent: int) -> DataFrame:
     counts = (texts.mapInArrow(_sent_shingles(width, buckets), "bucket int, chunk long, kind int, data binary")
               .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
               .mapInArrow(_partial_counts, "chunk long, kind int, data binary"))
-    keys = (counts.repartition("chunk").sortWithinPartitions("chunk", "kind")
-            .mapInArrow(_summed_counts(percent), "_key long, least long")
-            .groupBy("_key").agg(F.min("least").alias("least")))
-    kept = texts.join(keys.hint("merge"), "_key").withColumn("size", F.length("text"))
+    keys = saved(counts.repartition("chunk").sortWithinPartitions("chunk", "kind")
+                 .mapInArrow(_summed_counts(percent), "_key long, least long")
+                 .groupBy("_key").agg(F.min("least").alias("least")), "jaccard")
+    kept = likely(texts, keys).join(keys.hint("merge"), "_key").withColumn("size", F.length("text"))
     return saved(kept.hint("rebalance", F.col("least")).sortWithinPartitions("least").select("_key", "text", "size"), "jaccard")
 
 
-def signatures(sets: np.ndarray, cuts: np.ndarray, percent: int):
-    """(signature, text) pairs such that any two linked sets have one in common.
-
-    The n-gram order is cut into more fragments than two linked sets can have
-    differences, so some fragment is the same in both.  Sets are cut by size
-    class, and each is also cut as the class below, for partners there.  The
-    same fragment may be empty in both: sets with more empty fragments than
-    spare ones are cut again in other orders, and at last give the first
-    shingles of the order, of which linked sets always share one.
-    """
-    size, out = np.diff(cuts), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    ratio = np.log(100 / percent)
-    level = np.floor(np.log(np.maximum(size, 1)) / ratio + 1e-9).astype(np.int64)
-    every = np.repeat(np.arange(len(size)), size)
-    for scheme in (level, level - 1):
-        # Linked sets of this class, or of this one and the next, differ in at most so many shingles.
-        differ = np.floor(np.exp((scheme + 1) * ratio) * (100 - percent) / percent + 1e-6).astype(np.int64)
-        spare = differ // 50
-        parts = differ + 1 + spare
-        first = np.concatenate([[0], np.cumsum(parts)])
-        held, text = sets, every
-        for turn in range(ORDERS):
-            value = held if not turn else A.mix(held + np.uint64(turn)) >> np.uint64(64 - BITS)
-            part = ((value >> np.uint64(BITS - 32)) * parts[text].astype(np.uint64)) >> np.uint64(32)
-            place = first[text] + part.astype(np.int64)
-            if turn:
-                order = np.argsort(place, kind="stable")
-                place, value = place[order], value[order]
-            if not len(place):
-                break
-            at = A.runs(place)[:-1]
-            owner = np.searchsorted(first, place[at], "right") - 1
-            label = (scheme[owner] * 64 + turn) * (1 << 32) + place[at] - first[owner]
-            out.append((A.mix(np.add.reduceat(A.mix(value), at) + A.mix(label.astype(np.uint64))), owner))
-            hollow = parts - np.bincount(owner, minlength=len(size)) > spare
-            held, text = held[hollow[text]], text[hollow[text]]
-        if len(held):
-            rank = np.arange(len(held)) - np.searchsorted(text, text)
-            lead = rank < size[text] - -(-size[text] * percent // 100) + 1
-            out.append((A.mix(held[lead]), text[lead]))
-    return tuple(map(np.concatenate, zip(*out)))
-
-
 def _groups(signature, key):
     """Sorted distinct signatures with the least key of their group, and an edge to that key from each other member.
 
@@ -231,29 +205,115 @@ def _groups(signature, key):
     return signature[cuts[:-1]], keys[root[one]], np.stack([keys[other], keys[root[other]]])
 
 
-def _fragments(width: int, percent: int, buckets: int):
-    """Each task's distinct signatures by bucket (kind 0) and the edges it already knows (kind 1)."""
+def _sent_sets(width: int, buckets: int):
+    """Each chunk's distinct shingles by fragment with the number of its texts that have them, and its texts' sets."""
 
-    def flush(held):
+    def flush(chunk, keys, sets, sizes):
+        keys, sizes = np.concatenate(keys), np.concatenate(sizes)
+        value, which, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rows = [(bucket, bucket, data) for bucket, _, data in
+                bucket_rows(bucket_of(value << np.uint64(64 - BITS), buckets), 0, value, n.astype(np.uint32))]
+        texts = [*bucket_rows(np.zeros(len(keys), int), 0, keys.view(np.uint64), sizes.astype(np.uint32))][0][2]
+        rows += [(chunk % buckets, -2, texts), (chunk % buckets, -1, [*bucket_rows(np.zeros(len(which), int), 0, which.astype(np.uint32))][0][2])]
+        bucket, part, data = zip(*rows)
+        return pa.record_batch([pa.array(bucket, pa.int32()), pa.array([chunk] * len(rows), pa.int64()),
+                                pa.array(part, pa.int32()), pa.array(data, pa.binary())], names=["bucket", "chunk", "part", "data"])
+
+    def run(batches):
+        chunk, keys, sets, sizes, held = TaskContext.get().partitionId() << 32, [], [], [], 0
+        for batch in batches:
+            every = batch["_key"].to_numpy(zero_copy_only=False)
+            for row, values, cuts in shingle_sets(batch["text"], width):
+                if not len(values):
+                    continue
+                keys.append(every[row:row + len(cuts) - 1])
+                sets.append(values)
+                sizes.append(np.diff(cuts))
+                held += len(values)
+                if held > FLUSH:
+                    yield flush(chunk, keys, sets, sizes)
+                    chunk, keys, sets, sizes, held = chunk + 1, [], [], [], 0
         if held:
-            signature, key, edges = _groups(*map(np.concatenate, zip(*held)))
+            yield flush(chunk, keys, sets, sizes)
+
+    return run
+
+
+def _rarity(batches):
+    """Answer every chunk with the whole corpus's count of each of its shingles, as a power of two."""
+
+    def answers(held):
+        lists = [read_columns(data, np.uint64, np.uint32) for _, _, data in held]
+        values, which = np.unique(np.concatenate([v for v, _ in lists]), return_inverse=True)
+        total = np.bincount(which, np.concatenate([n for _, n in lists]), len(values))
+        level, at, rows = np.log2(total).astype(np.uint8), 0, []
+        for (chunk, part, _), (value, _) in zip(held, lists):
+            rows += [(chunk, part, data) for _, _, data in bucket_rows(np.zeros(len(value), int), 0, value, level[which[at:at + len(value)]])]
+            at += len(value)
+        return sent(rows)
+
+    def sent(rows):
+        chunk, part, data = zip(*rows)
+        return pa.record_batch([pa.array(chunk, pa.int64()), pa.array(part, pa.int32()), pa.array(data, pa.binary())],
+                               names=["chunk", "part", "data"])
+
+    now, held = None, []
+    for batch in batches:
+        for bucket, *row in zip(*(batch[c].to_pylist() for c in ("bucket", "chunk", "part", "data"))):
+            if bucket != now and held:
+                yield answers(held)
+                held = []
+            now = bucket
+            if row[1] < 0:
+                yield sent([row])
+            else:
+                held.append(row)
+    if held:
+        yield answers(held)
+
+
+def rarest(level: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """Places of the shingles of which any two linked sets have one in common.
+
+    ``level`` holds the rarity of each shingle, set after set, shingles of a
+    set in order.  With all shingles ordered by rarity, the first one that two
+    linked sets share has only shingles before it that the other set lacks.
+    """
+    owner = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(owner * 64 + level, kind="stable")
+    rank = np.arange(len(level)) - np.repeat(np.cumsum(size) - size, size)
+    lead = order[rank < (size - -(-size * percent // 100) + 1)[owner]]
+    return lead[level[lead] > 0]  # the others are in one set only
+
+
+def _signatures(percent: int, buckets: int):
+    """Each chunk's distinct signatures by bucket (kind 0) and the edges it already knows (kind 1)."""
+
+    def flush(texts, which, parts):
+        keys, size = read_columns(texts, np.uint64, np.uint32)
+        which, = read_columns(which, np.uint32)
+        value, level = map(np.concatenate, zip(*(read_columns(p, np.uint64, np.uint8) for p in parts)))
+        size = size.astype(np.int64)
+        lead = rarest(level[which], size, percent)
+        owner = np.repeat(np.arange(len(size)), size)[lead]
+        if len(lead):
+            signature, key, edges = _groups(A.mix(value[which[lead]]), keys.view(np.int64)[owner])
             rows = [*bucket_rows(bucket_of(signature, buckets), 0, signature, key)]
             if edges.size:
                 rows.append((int(edges[0, 0] % buckets), 1, edges.tobytes()))
             yield packed_batch(rows)
 
     def run(batches):
-        held, size = [], 0
+        now, held = None, []
         for batch in batches:
-            keys = batch["_key"].to_numpy(zero_copy_only=False)
-            for row, sets, cuts in shingle_sets(batch["text"], width):
-                signature, text = signatures(sets, cuts, percent)
-                held.append((signature, keys[row + text]))
-                size += len(text)
-                if size > FLUSH:
-                    yield from flush(held)
-                    held, size = [], 0
-        yield from flush(held)
+            for chunk, data in zip(batch["chunk"].to_pylist(), batch["data"].to_pylist()):
+                if chunk != now and held:
+                    yield from flush(held[0], held[1], held[2:])
+                    held = []
+                now = chunk
+                held.append(data)
+        if held:
+            yield from flush(held[0], held[1], held[2:])
 
     return run
 
@@ -279,6 +339,17 @@ def _candidates(batches):
         yield _edge_batch(_groups(*map(np.concatenate, zip(*held)))[2])
 
 
+def candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges (a, b) that connect any two linked rows of the stored table ``texts``, and few others."""
+    buckets = bucket_count(texts, F.length("text"), 64 << 20)
+    counted = (texts.mapInArrow(_sent_sets(width, buckets), "bucket int, chunk long, part int, data binary")
+               .repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+               .mapInArrow(_rarity, "chunk long, part int, data binary"))
+    return (dealt(counted.repartition("chunk").sortWithinPartitions("chunk", "part")
+                  .mapInArrow(_signatures(percent, buckets), PACKED), buckets)
+            .mapInArrow(_candidates, "a long, b long"))
+
+
 def _packed_sets(width: int):
     def run(batches):
         for batch in batches:
@@ -366,11 +437,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     loses no link.  ``component_id`` is the smallest id reachable by links.
 
     Documents with too many shingles of their own are set aside first (see
-    ``linkable``, also for what it asks of ``docs``).  The n-gram order of the
-    rest is cut into fragments.  Linked sets agree on some fragment, so
-    fragments are matched on their own, and each task forwards
+    ``linkable``, also for what it asks of ``docs``).  The shingles of the rest
+    are counted, fragment by fragment of the n-gram order.  Linked sets share
+    one of their rarest shingles (see ``rarest``), so passages that many
+    documents quote do not bring these together.  Each task forwards
     one document per group that it knows: a group of copies never meets in one
-    place there.  Documents that agree on any fragment form candidate groups;
+    place there.  Documents with such a shingle in common form candidate groups;
     their sets are then compared, overlaps counted per fragment and summed,
     only until every document is reached.  Large groups are dealt out in
     pairs of blocks.
@@ -382,10 +454,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     bound_batches(docs)
     rows = keyed(docs.select(id_col, text_col), id_col, text_col)
     texts = linkable(rows.select("_key", F.col(text_col).alias("text")), width, percent)
-    buckets = bucket_count(texts, F.length("text"), 256 << 20)
-    candidates = (dealt(texts.mapInArrow(_fragments(width, percent, buckets), PACKED), buckets)
-                  .mapInArrow(_candidates, "a long, b long"))
-    groups = components(candidates, "jaccard")
+    groups = components(candidates(texts, width, percent), "jaccard")
     needed = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_CHARS)).cast("int")
     blocks = (groups.join(texts.select(F.col("_key").alias("node"), "size"), "node")
               .groupBy("component").agg(needed.alias("blocks")))

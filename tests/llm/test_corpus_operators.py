@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from cairn.llm import arrays, decontaminate, embeddings, jaccard, language, licenses, lm, quality, repeats, subwords, warc
+from cairn.llm.frames import components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -62,6 +63,23 @@ def edited_copies():
     return [*rows, *rows[:3], "", None, "two words", "Two  Words", "a b c d e", "a b c d e f", *["same five words all over"] * 40]
 
 
+def test_jaccard_candidates_ignore_common_passages(spark, tmp_path):
+    """Families of near copies that all quote one passage stay apart before any sets are compared."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]  # made up for the test
+    quoted, rows = words(60), []
+    for family in range(30):
+        own = words(200)
+        for copy in range(3):
+            rows.append((family * 3 + copy, " ".join([*own, *quoted, f"end{copy}"])))
+    spark.createDataFrame(rows, "_key long, text string").write.parquet(f"{tmp_path}/texts")
+    edges = jaccard.candidates(spark.read.parquet(f"{tmp_path}/texts"), 5, 80)
+    groups = {}
+    for r in components(edges).collect():
+        groups.setdefault(r.component, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == [[3 * f, 3 * f + 1, 3 * f + 2] for f in range(30)]
+
+
 @pytest.mark.parametrize("width,percent", [(5, 80), (3, 90), (2, 50)])
 def test_jaccard_groups_equal_all_pairs(spark, width, percent):
     texts = edited_copies()
