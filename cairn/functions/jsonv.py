@@ -23,6 +23,9 @@ INNERMOST_CONTAINER = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
 # Nesting handled natively; deeper documents are checked by the Python decoder.
 NATIVE_DEPTH = 12
 
+# A whole number that no double equals, so that only its own digits spell it.
+END = 918273645546372819
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -96,16 +99,18 @@ def structure_residue(text: Column) -> Column:
     return t
 
 
+def _holds_object(text):
+    if text is None:
+        return None
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
 @F.pandas_udf(T.BooleanType())
 def _python_single_object(texts: pd.Series) -> pd.Series:
-    def check(text):
-        if text is None:
-            return None
-        try:
-            return isinstance(json.loads(text), dict)
-        except ValueError:
-            return False
-    return texts.map(check)
+    return texts.map(_holds_object)
 
 
 def single_object_flags(text: Column, parsed: Column, residue: Column) -> Column:
@@ -128,6 +133,25 @@ def is_single_value(text: Column) -> Column:
     return F.coalesce(plain, F.lit(False)) | single_object_flags(text, parsed, residue)
 
 
+@F.pandas_udf(T.BooleanType())
+def _settled(unsure: pd.Series, known: pd.Series) -> pd.Series:
+    """``known``, but Python's own answer where an unsure text is given."""
+    left = unsure.notna()
+    return known.mask(left, unsure[left].map(_holds_object)) if left.any() else known
+
+
 def is_single_object(text: Column) -> Column:
-    """Convenience form of :func:`single_object_flags` for one column."""
-    return single_object_flags(text, F.try_parse_json(text), structure_residue(text))
+    """True when ``text`` is exactly one JSON object.
+
+    The text is parsed once, as the first item of an array that ends in
+    ``END``.  That number is the second item only if the text holds one value
+    and nothing after it.  Texts that contain the number themselves, or parse
+    only outside of the array (at the parser's nesting limit), go to Python.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END}]")))
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    # A string of these digits, written with escapes, is no number.
+    alone = F.coalesce(F.when(F.try_variant_get(listed, "$[1]", "bigint") == END, F.schema_of_variant(second) == "BIGINT"), F.lit(False))
+    opens = F.coalesce(text.rlike(r"\A[ \t\n\r]*+\{"), F.lit(False))
+    unsure = opens & (text.contains(str(END)) | (~alone & F.try_parse_json(text).isNotNull()))
+    return _settled(F.when(unsure, text), opens & alone)
