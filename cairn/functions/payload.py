@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,18 +35,26 @@ _SIZE_BOUND_FACTOR = 3
 _SENSITIVE = re.compile("|".join(SENSITIVE_KEY_PARTS))
 
 
-def redact_object(payload: dict) -> dict:
-    """Redact a payload object in place (see :func:`needs_redaction` for the rule).
+def redact_in_place(payload: dict) -> bool:
+    """Redact a payload object in place (see :func:`needs_redaction` for the rule); True if that changed it.
 
     Objects still to visit wait in a list, so nesting costs no call stack.
     """
-    waiting = [payload]
+    waiting, changed = [payload], False
     while waiting:
         level = waiting.pop()
-        level.update((key, REDACTED) for key in level if _SENSITIVE.search(key.lower()))
-        long = {k: v[:MAX_STRING_CHARS] + "..." for k, v in level.items() if isinstance(v, str) and len(v) > MAX_STRING_CHARS}
-        level.update(long)
+        new = {key: REDACTED for key in level if _SENSITIVE.search(key.lower())}
+        new |= {k: v[:MAX_STRING_CHARS] + "..." for k, v in level.items()
+                if isinstance(v, str) and len(v) > MAX_STRING_CHARS and k not in new}
+        changed = changed or any(level[k] != v for k, v in new.items())
+        level.update(new)
         waiting += [v for v in level.values() if isinstance(v, dict)]
+    return changed
+
+
+def redact_object(payload: dict) -> dict:
+    """The payload object itself, redacted in place."""
+    redact_in_place(payload)
     return payload
 
 
@@ -69,15 +79,11 @@ def redact_document(text):
     if text is None:
         return None
     doc = json.loads(text)
-    as_text = lambda: json.dumps(doc, ensure_ascii=False, separators=(",", ":"))
-    before = as_text()
     children = doc.get("events")
     holders = [doc, *(c for c in children if isinstance(c, dict))] if isinstance(children, list) else [doc]
-    for part in [doc.get("batchMetadata"), *(h.get("eventData") for h in holders)]:
-        if isinstance(part, dict):
-            redact_object(part)
-    after = as_text()
-    return after if after != before else None
+    parts = [doc.get("batchMetadata"), *(h.get("eventData") for h in holders)]
+    changed = [redact_in_place(part) for part in parts if isinstance(part, dict)]
+    return json.dumps(doc, ensure_ascii=False, separators=(",", ":")) if any(changed) else None
 
 
 @F.pandas_udf(T.StringType())
@@ -94,9 +100,10 @@ def needs_redaction(text: Column) -> Column:
     run of more than 100 characters between quotes.  Anything else goes to
     :func:`redact_texts_udf`, which applies the exact rule.
     """
-    parts = "|".join(SENSITIVE_KEY_PARTS)
+    lowered = F.lower(text)
+    named = reduce(or_, (lowered.contains(part) for part in SENSITIVE_KEY_PARTS))
     return text.isNotNull() & (
-        F.lower(text).rlike(parts) | text.contains("\\") | text.rlike(f'"[^"]{{{MAX_STRING_CHARS + 1},}}')
+        named | text.contains("\\") | text.rlike(f'"[^"]{{{MAX_STRING_CHARS + 1},}}')
     )
 
 
