@@ -179,7 +179,7 @@ def _to_ids(model: dict, symbol: np.ndarray, cuts: np.ndarray):
     return ids, at[cuts]
 
 
-def _gather(flat, cuts, which):
+def gather(flat, cuts, which):
     """Concatenate rows ``which`` of a ragged array; returns values and sizes."""
     size = np.diff(cuts)[which]
     begin = np.cumsum(size) - size
@@ -213,7 +213,7 @@ class Encoder:
                   + np.diff(cuts).astype(np.uint64))
         distinct, first, which = np.unique(h, return_index=True, return_inverse=True)
         self._learn(code, cuts, distinct, first)
-        flat, size = _gather(self.ids, self.cuts, np.searchsorted(self.known, distinct)[which])
+        flat, size = gather(self.ids, self.cuts, np.searchsorted(self.known, distinct)[which])
         return flat, np.concatenate([[0], np.cumsum(size)])[np.searchsorted(cuts, text_at)]
 
     def _learn(self, code, cuts, distinct, first):
@@ -227,19 +227,19 @@ class Encoder:
             fresh = np.ones(len(distinct), bool)
         if not fresh.any():
             return
-        chars, size = _gather(code, cuts, first[fresh])
+        chars, size = gather(code, cuts, first[fresh])
         symbol, bounds = merge_segments(self.model, self.model["symbol"][chars], np.concatenate([[0], np.cumsum(size)]))
         ids, bounds = _to_ids(self.model, symbol, bounds)
         known = np.concatenate([self.known, distinct[fresh]])
         order = np.argsort(known)
         cuts = np.concatenate([self.cuts, bounds[1:] + self.cuts[-1]])
-        self.ids, size = _gather(np.concatenate([self.ids, ids]), cuts, order)
+        self.ids, size = gather(np.concatenate([self.ids, ids]), cuts, order)
         self.known, self.cuts = known[order], np.concatenate([[0], np.cumsum(size)])
 
 
 def decode_ids(model: dict, ids: np.ndarray, bounds: np.ndarray):
     """UTF-8 bytes of all texts and each text's bounds; the leading space that encoding adds goes."""
-    data, size = _gather(model["bytes"], model["bytes_at"], ids)
+    data, size = gather(model["bytes"], model["bytes_at"], ids)
     at = np.concatenate([[0], np.cumsum(size)])[bounds]
     start = at[:-1][np.diff(at) > 0]
     keep = np.ones(len(data), bool)

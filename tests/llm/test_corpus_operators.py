@@ -207,6 +207,35 @@ def test_scores_learn_from_texts_that_few_documents_have(spark):
     assert len(rare) == 4 and all((r.score - r.base_score) / r.n_tokens > 0.3 for r in rare)
 
 
+def test_scores_read_and_predict_every_subword(spark):
+    # Invented words: xqzka and xqzvo begin with the same subword, and each has its own follower.
+    pairs, swapped = ("xqzka red", "xqzvo blue"), ("xqzka blue", "xqzvo red")
+    rng = np.random.default_rng(3)
+    texts = [" ".join(pairs[i] for i in rng.integers(0, 2, 40)) for _ in range(200)]
+    texts += [" ".join(p[i] for i in [0, 1, 1, 0] * 10) for p in (pairs, swapped)] + ["xqzka red xqzka", "xqzka red xqzqj"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score_documents(docs, docs["doc_id"] < 200).where("doc_id >= 200").collect()}
+    assert abs(got[200].base_score - got[201].base_score) < 1e-6 and got[200].score > got[201].score + 10
+    assert got[202].score > got[203].score + 1
+
+
+def test_next_subwords_have_probabilities_that_add_up(spark):
+    rng, n, label = np.random.default_rng(5), 40, np.arange(42) % lm.CLASSES
+    known = np.where(np.arange(42) == n, 0, rng.random(42) + 0.5)  # the start is never predicted
+    of_class = np.bincount(label, known, lm.CLASSES)
+    table = rng.standard_normal((42, lm.C.stop)).astype(np.float32)
+    table[:, lm.V.stop] = 1
+    out = rng.standard_normal((lm.WIDTH + 1, lm.CLASSES)).astype(np.float32)
+    out[:, of_class == 0] = 0
+    out[-1, of_class == 0] = -60
+    model = {"table": table, "reach": lm._reach(np.zeros(2 * lm.STEP, np.float32)), "out": out, "label": label, "n": n,
+             "within": known / np.maximum(of_class[label], 1e-9), "share": of_class / of_class.sum(), "begins": np.ones(lm.CLASSES)}
+    before = rng.integers(0, n, 20)
+    each = [lm.probabilities(model, np.append(before, i).astype(np.int32), np.array([0, 21]))[0][20] for i in range(n)]
+    end = lm.probabilities(model, before.astype(np.int32), np.array([0, 20]))[0][20]
+    assert abs(sum(each) + end - 1) < 1e-5
+
+
 def test_results_replace_columns_of_their_names(spark, odd_docs):
     names = "score", "lang_pred", "leaks", "kept_text", "n_words", "n_removed", "IDS", "decoded"
     docs = spark.createDataFrame([(*r, *names) for r in odd_docs], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
