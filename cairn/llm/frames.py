@@ -14,6 +14,7 @@ from cairn.session import new_run_dir
 BATCH_BYTES = 16 << 20
 PACKED = "bucket int, kind int, data binary"
 NO_ID = (1 << 63) - 1
+LARGE_ROWS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 class _Squeezed:
@@ -60,13 +61,16 @@ def bound_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
-    Later steps then restart from files every executor can read.
+    Later steps then restart from files every executor can read.  Parquet looks
+    at the size of its pages and row groups only every 100 rows; with
+    ``large_rows``, of up to some MB each, it looks at every row, so that
+    writers and readers hold a few rows at a time and not a whole file.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

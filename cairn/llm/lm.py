@@ -20,7 +20,7 @@ WIDTH = 12       # of embeddings and states
 TOP = 48         # outputs for the most frequent ids, one each
 GROUPS = 16      # outputs that the other ids share, grouped by the ids they follow
 CLASSES = TOP + GROUPS
-WINDOWS = 512    # computed together
+WINDOWS = 128    # computed together, few enough for the processor's cache
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BATCH = 192      # windows of a training step
@@ -31,6 +31,7 @@ WEIGHT_UNIT = 1 << 20  # weights are added up as whole multiples of 1 / WEIGHT_U
 SHARED = ("w", "near", "out")
 FLOOR = 0.05     # weight of the corpus counts alone in the model's mixture
 BLOCK_BYTES = 1 << 20  # of text whose words share one list
+ROWS = 4096      # of sums that a partition hands over at once
 RUN = 8          # neighbouring windows that a training step takes together
 LARGEST = 6      # output weight, so that no exponential overflows
 Q, K, V = (slice(i * WIDTH, (i + 1) * WIDTH) for i in range(3))  # columns of "w"
@@ -119,7 +120,9 @@ def _added(texts: DataFrame, work, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches):
         row, values = work(_blocks(batches))
-        yield pa.record_batch([pa.array(row.astype(np.int32)), *(pa.array(v.astype(np.int64)) for v in values.T)], names=["row", *names])
+        for lo in range(0, len(row), ROWS):
+            part = values[lo:lo + ROWS].astype(np.int64)
+            yield pa.record_batch([pa.array(row[lo:lo + ROWS].astype(np.int32)), *(pa.array(v) for v in part.T)], names=["row", *names])
 
     rows = texts.mapInArrow(run, ", ".join(["row int", *(f"{c} long" for c in names)]))
     total = rows.groupBy("row").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
@@ -173,19 +176,19 @@ def _step(p, adam, squares, x, label, real, first) -> None:
     t = (emb @ p["w"]).reshape(runs, -1, C.stop)
     t[..., V.stop] = 1
     s, weight, u, h, z, total = _attend({"reach": _reach(p["near"]), "out": p["out"]}, t, first)
-    share = real.ravel().astype(np.float32) / max(1, real.sum())
-    own, scale = label.ravel(), (share / total)[:, None]
-    dh = (z @ p["out"].T) * scale
-    dh -= share[:, None] * p["out"].T.take(own, 0)
-    dh *= 1 - h * h
+    z *= (real.ravel() / total)[:, None]  # from here on the gradient of the outputs, times the number of targets
+    z.ravel()[np.arange(0, z.size, CLASSES) + label.ravel()] -= real.ravel()
+    each = np.float32(1 / max(1, real.sum()))
+    dout = (h.T @ z) * each
+    dh = z @ p["out"].T
+    dh *= (1 - h * h) * each
     du = dh.reshape(u.shape) / weight
     du[..., -1] = -np.einsum("rwpi,rwpi->rwp", du, u)
-    dout = (h * scale).T @ z - np.stack([np.bincount(own, c, CLASSES) for c in (h * share[:, None]).T]).astype(np.float32)
     ds = du @ _behind(np.ascontiguousarray(t[..., ONES].transpose(0, 2, 1)), 2)
     ds *= s
     dt = np.zeros_like(t)
     by_window = dt.reshape(runs, count + 1, STEP, -1)
-    by_window[:, 1:, :, Q] = ds @ _behind(t[..., K], 1)
+    np.matmul(ds, _behind(t[..., K], 1), out=by_window[:, 1:, :, Q])
     by_window[:, 1:, :, C] = dh.reshape(u.shape)[..., :-1]
     read = slice(K.start, V.stop + 1)  # keys, values and ones have gradients from two windows
     d = np.empty((runs, count, 2 * STEP, read.stop - read.start), np.float32)
@@ -225,7 +228,8 @@ def _learn(start, label, n: int, turn: int):
             for i in parts:
                 own = i[:, None] * RUN + np.arange(RUN)
                 _step(p, adam, squares, x[i[:, None] * RUN + np.arange(RUN + 1)], label[y[own]], real[own], first[own])
-                met[:] += np.bincount(x[own + 1][real[own]], minlength=n + 2)
+            own = mine[:, None] * RUN + np.arange(RUN)
+            met[:] += np.bincount(x[own + 1][real[own]], minlength=n + 2)
             return len(parts)
 
         for ids, cuts in blocks:
@@ -480,12 +484,12 @@ def score_documents(docs: DataFrame, train_on, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(train_on, F.lit(False)).alias("train"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     blocks = saved(rows.mapInArrow(_listed(pieces), f"block long, id array<{id_type}>, train array<boolean>, size binary, word binary, "
-                                                    "hash binary, count binary, ids binary, sizes binary"), "blocks")
+                                                    "hash binary, count binary, ids binary, sizes binary"), "blocks", large_rows=True)
     fitted = shared_tables(spark, train(blocks.select("train", "size", "word", "ids", "sizes"), word_begins(pieces.value)))
     buckets = bucket_count(docs, F.length(text_col), 64 << 20)
     words = "bucket int, block long, data binary, tokens long, types long"
     counts = saved(blocks.select("block", "hash", "count").mapInArrow(_word_counts(buckets), words)
-                   .repartitionById(buckets, F.col("bucket")).mapInArrow(_corpus_counts, words), "words")
+                   .repartitionById(buckets, F.col("bucket")).mapInArrow(_corpus_counts, words), "words", large_rows=True)
     known = counts.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     ends = rows.where("train").count()
     tokens, types = (known["tokens"] or 0) + ends, (known["types"] or 0) + (ends > 0)

@@ -7,10 +7,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cairn.llm import arrays, decontaminate, embeddings, jaccard, language, licenses, lm, quality, repeats, subwords, warc
-from cairn.llm.frames import components
+from cairn.llm.frames import components, saved
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -219,6 +220,25 @@ def test_scores_read_and_predict_every_subword(spark):
     assert got[202].score > got[203].score + 1
 
 
+def test_large_saved_rows_are_read_a_few_at_a_time(spark):
+    data = np.random.default_rng(8)
+    rows = [(i, bytearray(data.bytes(1 << 20))) for i in range(24)]
+    made = saved(spark.createDataFrame(rows, "block long, data binary").coalesce(1), "large-rows", large_rows=True)
+    groups = [parquet.row_group(i) for f in made.inputFiles() for parquet in [pq.read_metadata(f.removeprefix("file://"))] for i in range(parquet.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 24 and max(g.total_byte_size for g in groups) < 8 << 20
+    assert {r.block: r.data for r in made.collect()} == dict(rows)
+
+
+def test_training_weighs_each_subword_by_how_often_it_was_read():
+    rng, n = np.random.default_rng(6), 40
+    start = {"e": rng.standard_normal((n + 2, lm.WIDTH)), "w": rng.standard_normal((lm.WIDTH, lm.C.stop)), "near": np.zeros(2 * lm.STEP),
+             "out": rng.standard_normal((lm.WIDTH + 1, lm.CLASSES))}
+    shared = type("Shared", (), {"value": {k: v.astype(np.float32) for k, v in start.items()}})
+    row, values = lm._learn(shared, np.arange(n + 2), n, 0)([(np.array([3, 5, 5, 3, 5, 7], np.int32), np.array([0, 3, 6]))])
+    tokens = dict(zip(row[row < n + 2].tolist(), values[:, 0]))
+    assert {i: t / tokens[3] for i, t in tokens.items()} == {3: 1, 5: 1.5, 7: 0.5, n: 1}  # each text's start is read, its end is not
+
+
 def test_next_subwords_have_probabilities_that_add_up(spark):
     rng, n, label = np.random.default_rng(5), 40, np.arange(42) % lm.CLASSES
     known = np.where(np.arange(42) == n, 0, rng.random(42) + 0.5)  # the start is never predicted
